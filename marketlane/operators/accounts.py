@@ -26,6 +26,15 @@ ENDPOINT_ROLES = {
 ROLE_IDS = {"register_customer": 2, "register_courier": 3}
 DENIED = "Missing Authorization Header"
 
+# Characters with a digit value: decimal digits (Nd) and the other digit
+# forms (superscripts, subscripts, circled and parenthesised digits, ...).
+DIGIT = ("[\\p{Nd}"
+         "\u00b2-\u00b3\u00b9\u1369-\u1371\u19da\u2070\u2074-\u2079\u2080-\u2089"
+         "\u2460-\u2468\u2474-\u247c\u2488-\u2490\u24ea\u24f5-\u24fd\u24ff\u2776-\u277e"
+         "\u2780-\u2788\u278a-\u2792\U00010a40-\U00010a43\U00010e60-\U00010e68"
+         "\U00011052-\U0001105a\U0001f100-\U0001f10a"
+         "]")
+
 # Valid when the email *begins* with local@domain.tld (tld at least two chars).
 EMAIL_PREFIX = r"^[^@]+@[^@]+\.[^@]{2,}"
 
@@ -65,7 +74,7 @@ def password_valid(password: Column) -> Column:
         (n >= 8) & (n <= 256)
         & password.rlike(r"\p{IsLowercase}")
         & password.rlike(r"\p{IsUppercase}")
-        & password.rlike(r"[\p{Nd}\p{No}]")
+        & password.rlike(DIGIT)
     )
 
 

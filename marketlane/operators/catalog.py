@@ -30,7 +30,7 @@ from marketlane.functions.lineage import cut
 from marketlane.functions.rules import first_failure, numbered
 
 # Price text: optional sign, digits with an optional point, optional exponent.
-PRICE_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PRICE_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_catalog_lines(catalog_lines: DataFrame) -> DataFrame:

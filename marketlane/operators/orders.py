@@ -19,7 +19,7 @@ from marketlane.functions.ids import dense_index
 from marketlane.functions.rules import first_failure, numbered
 
 # Optional 0x, then 40 hex digits, any case.
-ADDRESS = r"^(0x)?[0-9a-fA-F]{40}$"
+ADDRESS = r"^(0x)?[0-9a-fA-F]{40}\z"
 # Wei per currency unit: 0.00062 ether.
 WEI_PER_UNIT = 620000000000000
 

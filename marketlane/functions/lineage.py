@@ -25,3 +25,9 @@ def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and drop its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """Folder for a job's stored state: ``spark.marketlane.work.dir`` or the checkpoint folder."""
+    base = spark.conf.get("spark.marketlane.work.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/marketlane/{name}"

@@ -110,9 +110,8 @@ def account_registration(auth_requests: DataFrame, accounts: DataFrame):
     message = F.when(F.col("pre_message").isNotNull(), F.col("pre_message")) \
         .when(F.col("taken") | (F.col("seq") != F.col("first_seq")), F.lit("Email already exists."))
     judged = judged.withColumn("message", message).withColumn("accepted", F.col("message").isNull())
-    max_id = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("m"))
-    accepted = dense_index(judged.where("accepted").crossJoin(F.broadcast(max_id)), ["seq"], "user_id",
-                           start=F.col("m") + 1).drop("m")
+    first_id = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar() + 1
+    accepted = dense_index(judged.where("accepted"), ["seq"], "user_id", start=first_id)
     verdicts = judged.where(~F.col("accepted")).withColumn("user_id", F.lit(None).cast("long")) \
         .unionByName(accepted, allowMissingColumns=True)
     out = verdicts.select("seq", "email", "accepted", "message", "role_id", "user_id")

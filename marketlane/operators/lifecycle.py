@@ -126,8 +126,12 @@ class Replay:
 
 
 def replay_orders(order_commands: DataFrame, shop_orders: DataFrame, escrow_contracts: DataFrame) -> Replay:
-    state = order_state(shop_orders, escrow_contracts)
-    cmds = _flags(with_state(parse_commands(order_commands), state))
+    return replay_from_state(parse_commands(order_commands), order_state(shop_orders, escrow_contracts))
+
+
+def replay_from_state(commands: DataFrame, state: DataFrame) -> Replay:
+    """Replay parsed commands over a state table shaped like :func:`order_state`."""
+    cmds = _flags(with_state(commands, state))
     c = F.col
     pays = cmds.where(c("pay_ok") & (c("init_stage") == 0)).groupBy("order_id") \
         .agg(F.min_by(F.struct("seq", "ts"), "seq").alias("m1"))
@@ -169,6 +173,20 @@ def replay_orders(order_commands: DataFrame, shop_orders: DataFrame, escrow_cont
     return Replay(verdicts, milestones, final)
 
 
+def next_state(replay: Replay) -> DataFrame:
+    """Final state in the shape of :func:`order_state`, to replay later commands on."""
+    m = replay.milestones
+    c = F.col
+    return m.select(
+        "order_id",
+        F.when(c("m3").isNotNull(), "COMPLETE").when(c("m2").isNotNull(), "PENDING").otherwise(c("init_status"))
+        .alias("init_status"),
+        F.when(c("m3").isNotNull(), 3).when(c("m2").isNotNull(), 2).when(c("m1").isNotNull(), 1)
+        .otherwise(c("init_stage")).cast("int").alias("init_stage"),
+        F.when(c("m2").isNotNull(), c("m2.addr")).otherwise(c("init_courier")).alias("init_courier"),
+        "customer_address", "amount_wei", "known")
+
+
 def replay_rows(replay: Replay) -> DataFrame:
     return replay.verdicts.select("seq", "order_id", "accepted", "message", "action", "stage_before", "stage_after")
 

@@ -42,36 +42,35 @@ def _train_stats(train_tokens: DataFrame, train_links: DataFrame, n_train: int,
     return prior, useful, tc
 
 
-def _score(targets: DataFrame, prior: DataFrame, useful: DataFrame, tc: DataFrame, weight: float) -> DataFrame:
-    """Top three (product_id, rank, category_id, score) for target products."""
+def _candidates(targets: DataFrame, prior: DataFrame, useful: DataFrame, tc: DataFrame) -> DataFrame:
+    """(product_id, category_id, p_c, e, k, smooth): every category that can reach a top three."""
     toks = targets.select("product_id", F.explode("tokens").alias("token")).join(useful.select("token", "n_t"), "token")
     n_tok = toks.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("k"), F.sum(F.lit(ALPHA) / (F.col("n_t") + F.lit(ALPHA))).alias("smooth"))
     # Sparse evidence: sum over the product's tokens of n_tc / (n_t + alpha).
     ev = toks.join(tc.select("token", "category_id", "n_tc"), "token") \
         .groupBy("product_id", "category_id").agg(F.sum(F.col("n_tc") / (F.col("n_t") + F.lit(ALPHA))).alias("e"))
-    top_prior = prior.orderBy(F.col("p_c").desc(), F.col("category_id")).limit(3).select("category_id")
-    top_ids = [r.category_id for r in top_prior.collect()]
+    top_ids = [r.category_id for r in prior.orderBy(F.col("p_c").desc(), F.col("category_id")).limit(3).collect()]
     fallback = targets.select("product_id", F.explode(F.array(*[F.lit(c) for c in top_ids])).alias("category_id"))
     cands = ev.select("product_id", "category_id").unionByName(fallback).distinct()
-    scored = cands.join(prior.select("category_id", "p_c"), "category_id") \
+    return cands.join(prior.select("category_id", "p_c"), "category_id") \
         .join(ev, ["product_id", "category_id"], "left").join(n_tok, "product_id", "left")
+
+
+def _top3(cands: DataFrame, weights) -> DataFrame:
+    """Top three per (product_id, weight) with blended scores."""
     k = F.coalesce(F.col("k"), F.lit(0))
-    token_part = F.when(k > 0, (F.coalesce(F.col("e"), F.lit(0.0)) + F.col("p_c") * F.col("smooth")) / k)
-    score = F.when(k > 0, F.lit(1 - weight) * F.col("p_c") + F.lit(weight) * token_part).otherwise(F.col("p_c"))
-    scored = scored.withColumn("score", score)
-    top = top_k_per_group(scored, ["product_id"], [F.col("score").desc(), F.col("category_id")], 3,
+    token_part = (F.coalesce(F.col("e"), F.lit(0.0)) + F.col("p_c") * F.col("smooth")) / k
+    w = F.col("weight")
+    score = F.when(k > 0, (F.lit(1.0) - w) * F.col("p_c") + w * token_part).otherwise(F.col("p_c"))
+    scored = cands.withColumn("weight", F.explode(F.array(*[F.lit(float(x)) for x in weights]))) \
+        .withColumn("score", score)
+    top = top_k_per_group(scored, ["product_id", "weight"], [F.col("score").desc(), F.col("category_id")], 3,
                           salt_on="category_id")
-    return top.select("product_id", F.col("rank").cast("int").alias("rank"), "category_id",
+    return top.select("product_id", "weight", F.col("rank").cast("int").alias("rank"), "category_id",
                       F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
-def _hit_rate(top: DataFrame, links: DataFrame) -> float:
-    hits = top.join(links, ["product_id", "category_id"], "left_semi").select("product_id").distinct().count()
-    total = top.select("product_id").distinct().count()
-    return hits / total if total else 0.0
-
-
 def category_suggestion(products: DataFrame, product_categories: DataFrame, max_df: float = 0.05) -> DataFrame:
     links = product_categories.select("product_id", "category_id").distinct() \
         .join(products.select("product_id"), "product_id", "left_semi")
@@ -86,19 +85,18 @@ def category_suggestion(products: DataFrame, product_categories: DataFrame, max_
     fit, val = train.where(~is_val), train.where(is_val)
     fit_links = links.join(fit.select("product_id"), "product_id", "left_semi")
     n_fit = fit.count()
-    best_w, best = 0.0, -1.0
-    if n_fit and val.limit(1).count():
-        prior, useful, tc = _train_stats(fit.select("product_id", F.explode("tokens").alias("token")), fit_links,
-                                         n_fit, max_df)
-        for w in WEIGHTS:
-            rate = _hit_rate(_score(val, prior, useful, tc, w), links)
-            if rate > best + 1e-12:
-                best_w, best = w, rate
+    best_w = 0.0
+    if n_fit:
+        stats = _train_stats(fit.select("product_id", F.explode("tokens").alias("token")), fit_links, n_fit, max_df)
+        top = _top3(_candidates(val, *stats), WEIGHTS)
+        hits = top.join(links, ["product_id", "category_id"], "left_semi").select("product_id", "weight").distinct() \
+            .groupBy("weight").agg(F.count(F.lit(1)).alias("hits")).collect()
+        rates = {r.weight: r.hits for r in hits}
+        best_w = max(WEIGHTS, key=lambda x: (rates.get(float(x), 0), -x))
     train_links = links.join(train.select("product_id"), "product_id", "left_semi")
     n_train = max(train.count(), 1)
-    prior, useful, tc = _train_stats(train.select("product_id", F.explode("tokens").alias("token")), train_links,
-                                     n_train, max_df)
-    return _score(targets, prior, useful, tc, best_w)
+    stats = _train_stats(train.select("product_id", F.explode("tokens").alias("token")), train_links, n_train, max_df)
+    return _top3(_candidates(targets, *stats), [best_w]).drop("weight")
 
 
 def _weekly_units(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:

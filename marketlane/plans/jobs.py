@@ -271,3 +271,139 @@ def role_check(spark: SparkSession, root: str) -> DataFrame:
 
 def endpoint_denials(spark: SparkSession, root: str) -> DataFrame:
     return A.endpoint_denials(read_table(spark, root, "api_calls"))
+
+
+# Approximate aggregates and samples --------------------------------------------
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import sketches
+    return sketches.approx_distinct_buyers(*_t(spark, root, "order_lines", "shop_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import sketches
+    return sketches.approx_order_value_quantiles(read_table(spark, root, "shop_orders"))
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import sketches
+    return sketches.heavy_hitter_products(read_table(spark, root, "order_lines"))
+
+
+def approx_daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import sketches
+    return sketches.approx_daily_active_customers(read_table(spark, root, "order_requests"))
+
+
+def sampled_order_audit(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from marketlane.operators import sketches
+    return sketches.sampled_order_audit(read_table(spark, root, "shop_orders"), seed=seed)
+
+
+# Graphs and learning -----------------------------------------------------------------
+
+def copurchase_rank(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import graph
+    return graph.copurchase_rank(read_table(spark, root, "order_lines"))
+
+
+def basket_pairs(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    from marketlane.operators import graph
+    return graph.basket_pairs(read_table(spark, root, "order_lines"), min_orders=min_orders)
+
+
+def shared_wallet_groups(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import graph
+    return graph.shared_wallet_groups(*_t(spark, root, "shop_orders", "accounts"))
+
+
+def category_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import learning
+    return learning.category_suggestion(*_t(spark, root, "products", "product_categories"))
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators import learning
+    return learning.weekly_demand_forecast(*_t(spark, root, "order_lines", "shop_orders"))
+
+
+# Table maintenance -----------------------------------------------------------------
+
+def shop_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    from marketlane.operators.integrity import shop_integrity_check as check
+    from marketlane.sources.schemas import STORED_TABLES
+    return check({n: read_table(spark, root, n) for n in STORED_TABLES})
+
+
+def _work(spark: SparkSession, name: str, root: str) -> str:
+    import hashlib
+
+    from marketlane.functions.lineage import work_dir
+    return f"{work_dir(spark, name)}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+
+
+def shop_snapshot_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    from marketlane.sources.schemas import LOG_TABLES, STORED_TABLES
+    from marketlane.sources.snapshot import write_snapshot
+    names = STORED_TABLES + LOG_TABLES
+    return write_snapshot(spark, {n: read_table(spark, root, n) for n in names},
+                          target or _work(spark, "snapshots", root))
+
+
+def incremental_product_statistics(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    from marketlane.operators.incremental import refresh_product_statistics
+    return refresh_product_statistics(spark, *_t(spark, root, "shop_orders", "order_lines", "products"),
+                                      report_path or _work(spark, "product_report", root))
+
+
+def order_status_merge_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the merged orders and replayed escrow state as a new snapshot version."""
+    from marketlane.sources.snapshot import write_snapshot
+    r = replay(spark, root)
+    escrow = read_table(spark, root, "escrow_contracts").alias("e").join(r.state.alias("s"), "order_id").select(
+        "order_id", "s.stage", "e.customer_address", "s.courier_address", "e.deployed_at")
+    tables = {"shop_orders": L.order_status_merge(read_table(spark, root, "shop_orders"), r.state),
+              "escrow_contracts": escrow}
+    return write_snapshot(spark, tables, target or _work(spark, "order_versions", root))
+
+
+# Streams -------------------------------------------------------------------------------
+
+def _stream(spark, root, name):
+    from marketlane.sources.tables import stream_table
+    return stream_table(spark, root, name)
+
+
+def order_lifecycle_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from marketlane.streaming.lifecycle_stream import order_lifecycle_stream as job
+    return job(spark, _stream(spark, root, "order_commands"), *_t(spark, root, "shop_orders", "escrow_contracts"),
+               work or _work(spark, "order_lifecycle_stream", root))
+
+
+def order_request_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from marketlane.streaming.request_stream import order_request_stream as job
+    return job(spark, _stream(spark, root, "order_requests"), *_t(spark, root, "products", "shop_orders"),
+               work or _work(spark, "order_request_stream", root))
+
+
+def catalog_stream_import(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from marketlane.streaming.catalog_stream import catalog_stream_import as job
+    return job(spark, _stream(spark, root, "catalog_lines"), *_catalog(spark, root),
+               work or _work(spark, "catalog_stream_import", root))
+
+
+def product_statistics_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from marketlane.streaming.report_stream import product_statistics_stream as job
+    return job(spark, _stream(spark, root, "shop_orders"), *_t(spark, root, "order_lines", "products"),
+               work or _work(spark, "product_statistics_stream", root))
+
+
+def hourly_request_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from marketlane.streaming.request_windows import hourly_request_stream as job
+    return job(spark, _stream(spark, root, "order_requests"), work or _work(spark, "hourly_request_stream", root))
+
+
+def failed_login_bursts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from marketlane.streaming.request_windows import failed_login_bursts as job
+    return job(spark, _stream(spark, root, "auth_requests"), read_table(spark, root, "accounts"),
+               work or _work(spark, "failed_login_bursts", root))

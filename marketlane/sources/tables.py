@@ -8,6 +8,8 @@ because the projection is a plain ``select`` over the file source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,15 @@ def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table as a stream of Parquet files with its fixed schema."""
+    """Read a table as a stream of Parquet files with its fixed schema.
+
+    A table stored as a directory streams its files as they appear; a table
+    stored as one file is picked out of its folder by name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)

@@ -1,0 +1,65 @@
+"""Event-time window counts with exact distinct counts and bounded lateness.
+
+Rows are deduplicated on ``seq``; a row older than the highest event time
+already seen minus ``lateness`` is dropped.  Each batch stores its new rows
+(partitioned by day, so later batches read back only the days they touch)
+and recomputes the counts of every window it touched; the newest count of a
+window is its current value, and it is final once the highest event time
+passes its end by ``lateness``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlane.streaming.runner import BatchState, latest_by
+
+META_SCHEMA = "max_ts timestamp_ntz"
+
+
+class WindowCounts:
+    """Counts of distinct ``seq`` and distinct ``key`` per (group, window)."""
+
+    def __init__(self, spark: SparkSession, work: str, width: str, lateness: dt.timedelta, group: str | None):
+        self.spark = spark
+        self.width = width
+        self.lateness = lateness
+        self.group = group
+        g = f"{group} string, " if group else ""
+        self.rows = BatchState(spark, f"{work}/rows", f"{g}window_start timestamp_ntz, seq bigint, "
+                                                      "key string, ts timestamp_ntz, day date")
+        self.counts = BatchState(spark, f"{work}/counts", f"{g}window_start timestamp_ntz, n bigint, "
+                                                          "keys bigint, seqno bigint")
+        self.meta = BatchState(spark, f"{work}/meta", META_SCHEMA)
+
+    def _keys(self):
+        return ([self.group] if self.group else []) + ["window_start"]
+
+    def process(self, batch: DataFrame, batch_id: int, key: Column) -> None:
+        top = self.meta.before(batch_id).agg(F.max("max_ts")).first()[0]
+        cols = ([F.col(self.group)] if self.group else []) + [
+            F.window("ts", self.width).start.cast("timestamp_ntz").alias("window_start"),
+            "seq", key.alias("key"), "ts", F.to_date("ts").alias("day")]
+        rows = batch.dropDuplicates(["seq"]).select(*cols)
+        if top is not None:
+            rows = rows.where(F.col("ts") >= F.lit(top - self.lateness))
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        stored = self.rows.before(batch_id).where(F.col("day").isin(days)) if days else None
+        if stored is not None:
+            rows = rows.join(stored.select("seq"), "seq", "left_anti")
+        self.rows.log.write(batch_id, rows, seqno=batch_id, partition_by=["day"])
+        touched = rows.select(*self._keys()).distinct()
+        mine = self.rows.log.read(F.col("seqno") <= batch_id).where(F.col("day").isin(days)) if days \
+            else rows.limit(0)
+        counts = mine.join(touched, self._keys(), "left_semi").groupBy(*self._keys()).agg(
+            F.countDistinct("seq").alias("n"), F.countDistinct("key").alias("keys"))
+        self.counts.put(batch_id, counts.withColumn("seqno", F.lit(batch_id).cast("long")))
+        new_top = batch.agg(F.max("ts")).first()[0]
+        best = max([t for t in (top, new_top) if t is not None], default=None)
+        self.meta.put(batch_id, self.spark.createDataFrame([(best,)], META_SCHEMA))
+
+    def current(self) -> DataFrame:
+        return latest_by(self.counts.all(), self._keys())

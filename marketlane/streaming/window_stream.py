@@ -30,7 +30,8 @@ class WindowCounts:
         self.group = group
         g = f"{group} string, " if group else ""
         self.rows = BatchState(spark, f"{work}/rows", f"{g}window_start timestamp_ntz, seq bigint, "
-                                                      "key string, ts timestamp_ntz, day date")
+                                                      "key string, ts timestamp_ntz, day date",
+                               partitioned=True)
         self.counts = BatchState(spark, f"{work}/counts", f"{g}window_start timestamp_ntz, n bigint, "
                                                           "keys bigint, seqno bigint")
         self.meta = BatchState(spark, f"{work}/meta", META_SCHEMA)

@@ -16,11 +16,15 @@ def norm(v):
             return None
         return round(v, 9)
     if isinstance(v, Decimal):
-        return v.normalize() if v == v else None
+        return (v + 0).normalize() if v == v else None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return norm(v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, int) and not isinstance(v, bool):
+        return Decimal(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     try:

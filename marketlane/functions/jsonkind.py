@@ -29,23 +29,19 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+_KIND_OF_TYPE = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer",
+                 "DOUBLE": "number", "FLOAT": "number", "ARRAY": "array", "OBJECT": "object"}
+
+
 def kind(v: Column) -> Column:
     """JSON kind of a variant value, ``absent`` for SQL null."""
     s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "BIGINT", F.lit("integer"))
-        .when(s.startswith("DECIMAL("), F.when(
-            F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") > 18, F.lit("integer")
-        ).otherwise(F.lit("number")))
-        .when(s.isin("DOUBLE", "FLOAT"), F.lit("number"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .otherwise(F.lit("other"))
-    )
+    head = F.regexp_extract(s, r"^[A-Z]+", 0)
+    lookup = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    wide_integer = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") > 18
+    decimal_kind = F.when(wide_integer, F.lit("integer")).otherwise(F.lit("number"))
+    return F.when(v.isNull(), F.lit("absent")).when(head == "DECIMAL", decimal_kind) \
+        .otherwise(F.coalesce(lookup[head], F.lit("other")))
 
 
 def as_long(v: Column) -> Column:

@@ -22,12 +22,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the checkpoint folder and read it back.
+
+    Reading the written table drops the lineage and also the optimizer's
+    size estimates of the old plan, which would otherwise compound over the
+    rounds of an iterative job.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/marketlane-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's stored state: ``spark.marketlane.work.dir`` or the checkpoint folder."""
     base = spark.conf.get("spark.marketlane.work.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/marketlane/{name}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for several consumers in one plan (memory, spilling to disk).
+
+    Unlike a checkpoint the lineage stays, so lost blocks are recomputed.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -121,14 +121,16 @@ def _features(weekly: DataFrame, cutoff: dt.date) -> DataFrame:
         (F.col("total") / n_weeks).alias("mean_all"))
 
 
-FORECASTERS = {
-    "mean8": F.col("mean8"),
-    "median8": F.col("median8"),
-    "mean_all": F.col("mean_all"),
-    "blend": (F.col("median8") + F.col("mean8")) / 2,
-    "shrunk": 0.75 * F.col("mean8"),
-    "median_long": (F.col("median8") + F.col("mean_all")) / 2,
-}
+def forecasters() -> dict:
+    """Candidate forecasts over the recent-window features."""
+    return {
+        "mean8": F.col("mean8"),
+        "median8": F.col("median8"),
+        "mean_all": F.col("mean_all"),
+        "blend": (F.col("median8") + F.col("mean8")) / 2,
+        "shrunk": 0.75 * F.col("mean8"),
+        "median_long": (F.col("median8") + F.col("mean_all")) / 2,
+    }
 
 
 def _actuals(weekly: DataFrame, feats: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -144,9 +146,10 @@ def weekly_demand_forecast(order_lines: DataFrame, shop_orders: DataFrame,
     back = cutoff - dt.timedelta(weeks=4)
     bfeat = _features(weekly, back)
     scored = _actuals(weekly, bfeat, back).join(bfeat, "product_id")
-    errs = scored.agg(*[F.avg(F.abs(expr - F.col("units"))).alias(name) for name, expr in FORECASTERS.items()]).first()
-    best = min(FORECASTERS, key=lambda n: (errs[n] if errs[n] is not None else float("inf")))
+    candidates = forecasters()
+    errs = scored.agg(*[F.avg(F.abs(expr - F.col("units"))).alias(name) for name, expr in candidates.items()]).first()
+    best = min(candidates, key=lambda n: (errs[n] if errs[n] is not None else float("inf")))
     feats = _features(weekly, cutoff)
     weeks = F.array(*[F.lit(cutoff + dt.timedelta(weeks=i)) for i in range(4)])
     return feats.select("product_id", F.explode(weeks).alias("week_start"),
-                        F.greatest(FORECASTERS[best], F.lit(0.0)).alias("forecast"))
+                        F.greatest(candidates[best], F.lit(0.0)).alias("forecast"))

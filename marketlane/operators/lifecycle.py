@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions import jsonkind as K
+from marketlane.functions.lineage import reuse
 from marketlane.functions.rules import first_failure
 from marketlane.operators.orders import ADDRESS, WEI_PER_UNIT, normal_address
 
@@ -131,7 +132,7 @@ def replay_orders(order_commands: DataFrame, shop_orders: DataFrame, escrow_cont
 
 def replay_from_state(commands: DataFrame, state: DataFrame) -> Replay:
     """Replay parsed commands over a state table shaped like :func:`order_state`."""
-    cmds = _flags(with_state(commands, state))
+    cmds = reuse(_flags(with_state(commands, state)))
     c = F.col
     pays = cmds.where(c("pay_ok") & (c("init_stage") == 0)).groupBy("order_id") \
         .agg(F.min_by(F.struct("seq", "ts"), "seq").alias("m1"))

@@ -394,3 +394,18 @@ def test_stale_orders_and_escrow_opening(spark, root):
     assert (got["age_days"] >= 30).all()
     opened = jobs.escrow_opening(spark, root).toPandas()
     assert (opened["amount_wei"] == opened["amount_wei"].astype(object)).all()
+
+
+def test_read_catalog_files(spark, scratch_dir):
+    import os
+    from marketlane.sources.uploads import read_catalog_files
+    folder = os.path.join(scratch_dir, "uploads")
+    os.makedirs(folder)
+    # Made-up upload files.
+    with open(os.path.join(folder, "u1.csv"), "w") as f:
+        f.write('Cat A|Cat B,"Lamp, small",12.50\nCat A,Mug,3\n')
+    with open(os.path.join(folder, "u2.csv"), "w") as f:
+        f.write("Cat C,Desk\n\nCat C,Chair,x")
+    rows = sorted((r.upload_id, r.line_no, r.raw) for r in read_catalog_files(spark, folder).collect())
+    assert rows == [("u1", 0, 'Cat A|Cat B,"Lamp, small",12.50'), ("u1", 1, "Cat A,Mug,3"),
+                    ("u2", 0, "Cat C,Desk"), ("u2", 1, ""), ("u2", 2, "Cat C,Chair,x")]

@@ -1,8 +1,12 @@
 """Approximate aggregates and reproducible sampling.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna sketch behind ``percentile_approx``; both merge partial
-sketches map-side, so hot keys never gather their rows in one task.
+Distinct counts over few groups (days) use HyperLogLog++ and quantiles the
+Greenwald-Khanna sketch behind ``percentile_approx``; both merge partial
+sketches map-side, so hot keys never gather their rows in one task.  Distinct
+buyers per product are counted exactly instead: a sketch costs kilobytes of
+registers per group and task, which with millions of products outweighs
+shuffling the distinct (product, buyer) pairs.  Hashing on the pair spreads a
+hot product's buyers over all tasks.
 """
 
 from __future__ import annotations
@@ -21,9 +25,9 @@ QUANTILE_ACCURACY = 100000
 def approx_distinct_buyers(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     lines = order_lines.select("order_id", "product_id").join(
         shop_orders.select("order_id", customer_key(F.col("email")).alias("buyer")), "order_id")
-    return lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("buyer", DISTINCT_RSD).cast("long").alias("buyers_estimate"))
+    pairs = lines.groupBy("product_id", "buyer").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("product_id").agg(
+        F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("buyers_estimate"))
 
 
 def approx_order_value_quantiles(shop_orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.streaming.runner import BatchState, latest_by
+from marketlane.streaming.runner import BatchState
 
 META_SCHEMA = "max_ts timestamp_ntz"
 
@@ -23,18 +23,29 @@ META_SCHEMA = "max_ts timestamp_ntz"
 class WindowCounts:
     """Counts of distinct ``seq`` and distinct ``key`` per (group, window)."""
 
-    def __init__(self, spark: SparkSession, work: str, width: str, lateness: dt.timedelta, group: str | None):
+    def __init__(self, spark: SparkSession, work: str, width: str, lateness: dt.timedelta, group: str | None,
+                 compact_every: int = 16):
         self.spark = spark
         self.width = width
         self.lateness = lateness
         self.group = group
         g = f"{group} string, " if group else ""
+        keep = lateness + dt.timedelta(days=1)
         self.rows = BatchState(spark, f"{work}/rows", f"{g}window_start timestamp_ntz, seq bigint, "
                                                       "key string, ts timestamp_ntz, day date",
-                               partitioned=True)
+                               partitioned=True, retain=lambda df: self._open_rows(df, keep),
+                               compact_every=compact_every)
         self.counts = BatchState(spark, f"{work}/counts", f"{g}window_start timestamp_ntz, n bigint, "
-                                                          "keys bigint, seqno bigint")
-        self.meta = BatchState(spark, f"{work}/meta", META_SCHEMA)
+                                                          "keys bigint, seqno bigint", keys=self._keys(),
+                                 compact_every=compact_every)
+        self.meta = BatchState(spark, f"{work}/meta", META_SCHEMA, compact_every=compact_every,
+                               retain=lambda df: df.agg(F.max("max_ts").alias("max_ts")))
+
+    @staticmethod
+    def _open_rows(df: DataFrame, keep: dt.timedelta) -> DataFrame:
+        """Rows of windows that later rows can still reach."""
+        top = df.agg(F.max("ts")).scalar()
+        return df.where(F.col("ts") >= top - F.make_dt_interval(days=F.lit(keep.days)))
 
     def _keys(self):
         return ([self.group] if self.group else []) + ["window_start"]
@@ -48,19 +59,18 @@ class WindowCounts:
         if top is not None:
             rows = rows.where(F.col("ts") >= F.lit(top - self.lateness))
         days = [r.day for r in rows.select("day").distinct().collect()]
-        stored = self.rows.before(batch_id).where(F.col("day").isin(days)) if days else None
-        if stored is not None:
-            rows = rows.join(stored.select("seq"), "seq", "left_anti")
-        self.rows.log.write(batch_id, rows, seqno=batch_id, partition_by=["day"])
+        stored = self.rows.before(batch_id).where(F.col("day").isin(days)) if days else rows.limit(0)
+        rows = rows.join(stored.select("seq"), "seq", "left_anti")
         touched = rows.select(*self._keys()).distinct()
-        mine = self.rows.log.read(F.col("seqno") <= batch_id).where(F.col("day").isin(days)) if days \
-            else rows.limit(0)
-        counts = mine.join(touched, self._keys(), "left_semi").groupBy(*self._keys()).agg(
+        counts = stored.unionByName(rows).join(touched, self._keys(), "left_semi").groupBy(*self._keys()).agg(
             F.countDistinct("seq").alias("n"), F.countDistinct("key").alias("keys"))
         self.counts.put(batch_id, counts.withColumn("seqno", F.lit(batch_id).cast("long")))
+        self.rows.put(batch_id, rows, partition_by=["day"])
         new_top = batch.agg(F.max("ts")).first()[0]
         best = max([t for t in (top, new_top) if t is not None], default=None)
         self.meta.put(batch_id, self.spark.createDataFrame([(best,)], META_SCHEMA))
 
     def current(self) -> DataFrame:
-        return latest_by(self.counts.all(), self._keys())
+        last = self.counts.log.latest()
+        top = max((r.seqno for r in last), default=-1)
+        return self.counts.before(top + 1)

@@ -16,7 +16,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        # In local mode every task runs on this machine, so a local folder is shared.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="marketlane-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketlane.functions.ids import dense_index
 from marketlane.functions.rules import first_failure, is_blank
@@ -148,18 +147,6 @@ def login_audit(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _events_state(events: DataFrame, exists0: Column) -> DataFrame:
-    """Add ``exists_before`` per email event, given ``kind`` in {'R','D'}.
-
-    After a valid sign-up the email exists and after a deletion it does not,
-    whether or not the event was accepted, so the state before an event is the
-    kind of the previous event of that email.
-    """
-    w = Window.partitionBy("email_key").orderBy("seq")
-    prev = F.lag("kind").over(w)
-    return events.withColumn("exists_before", F.when(prev.isNull(), exists0).otherwise(prev == "R"))
-
-
 def account_deletion(auth_requests: DataFrame, accounts: DataFrame):
     """Bulk delete by email; returns (verdicts, remaining accounts)."""
     rows = _distinct_seq(auth_requests.where(F.col("action") == "delete")) \
@@ -179,7 +166,14 @@ def account_deletion(auth_requests: DataFrame, accounts: DataFrame):
 
 
 def account_merge(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Apply sign-ups and deletions in seq order; return the final accounts."""
+    """Apply sign-ups and deletions in seq order; return the final accounts.
+
+    After any valid sign-up an email exists and after any deletion it does
+    not, accepted or not.  So per email: if the last event is a deletion the
+    email is gone; otherwise its holder is the first sign-up after the last
+    deletion, or, with no deletion at all, the original account if there was
+    one and else the first sign-up.  Each of these is a grouped aggregate.
+    """
     signups = _signups(auth_requests).where(F.col("pre_message").isNull()).select(
         "seq", "email_key", F.lit("R").alias("kind"), "email", "forename", "surname", "credential", "role_id")
     deletes = _distinct_seq(auth_requests.where(F.col("action") == "delete")) \
@@ -187,26 +181,21 @@ def account_merge(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
             "seq", F.lower(F.col("email")).alias("email_key"), F.lit("D").alias("kind"),
             "email", "forename", "surname", "credential", F.lit(None).cast("long").alias("role_id"))
     events = signups.unionByName(deletes)
+    summary = events.groupBy("email_key").agg(
+        F.max_by("kind", "seq").alias("last_kind"),
+        F.max(F.when(F.col("kind") == "D", F.col("seq"))).alias("last_delete"))
     existing = accounts.select(F.lower(F.col("email")).alias("email_key")).distinct().withColumn("exists0", F.lit(True))
-    events = events.join(existing, "email_key", "left").withColumn("exists0", F.coalesce("exists0", F.lit(False)))
-    events = _events_state(events, F.col("exists0"))
-    # The final state per email comes from its last event.
-    last = events.groupBy("email_key").agg(F.max_by(F.struct("kind", "seq", "exists_before"), "seq").alias("l"))
-    # An email whose last event is a deletion has no account; one whose last
-    # event is a sign-up holds the latest accepted sign-up, or its original
-    # account if no sign-up after it was ever accepted.
-    accepted_r = events.where((F.col("kind") == "R") & ~F.col("exists_before"))
-    last_accepted = accepted_r.groupBy("email_key").agg(
-        F.max_by(F.struct("seq", "email", "forename", "surname", "credential", "role_id"), "seq").alias("a"))
-    accepted_d = events.where((F.col("kind") == "D") & F.col("exists_before")) \
-        .groupBy("email_key").agg(F.max("seq").alias("last_delete"))
-    fate = last.join(last_accepted, "email_key", "left").join(accepted_d, "email_key", "left")
-    registered = fate.where((F.col("l.kind") == "R") & F.col("a").isNotNull()
-                            & (F.col("last_delete").isNull() | (F.col("a.seq") > F.col("last_delete")))).select(
+    holder = signups.join(summary.select("email_key", "last_delete"), "email_key") \
+        .where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))) \
+        .groupBy("email_key").agg(F.min_by(F.struct("seq", "email", "forename", "surname", "credential", "role_id"),
+                                           "seq").alias("a"))
+    fate = summary.join(existing, "email_key", "left").join(holder, "email_key", "left")
+    takes_over = (F.col("last_kind") == "R") & (F.col("last_delete").isNotNull() | F.col("exists0").isNull())
+    registered = fate.where(takes_over).select(
         F.col("a.email").alias("email"), F.col("a.forename").alias("forename"), F.col("a.surname").alias("surname"),
         F.col("a.credential").alias("credential"), F.col("a.role_id").alias("role_id"),
         F.lit("registered").alias("origin"), F.col("a.seq").alias("registered_seq"))
-    gone = fate.where((F.col("l.kind") == "D") | F.col("a").isNotNull()).select("email_key")
+    gone = fate.where((F.col("last_kind") == "D") | takes_over).select("email_key")
     kept = accounts.withColumn("email_key", F.lower(F.col("email"))).join(gone, "email_key", "left_anti").select(
         "email", "forename", "surname", "credential", "role_id",
         F.lit("existing").alias("origin"), F.lit(None).cast("long").alias("registered_seq"))

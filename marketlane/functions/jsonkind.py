@@ -62,3 +62,20 @@ def as_string(v: Column) -> Column:
 
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def kind_of_type(s: Column, present: Column) -> Column:
+    """:func:`kind` from a precomputed ``schema_of_variant`` string."""
+    head = F.regexp_extract(s, r"^[A-Z]+", 0)
+    lookup = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    wide_integer = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") > 18
+    decimal_kind = F.when(wide_integer, F.lit("integer")).otherwise(F.lit("number"))
+    return F.when(~present, F.lit("absent")).when(head == "DECIMAL", decimal_kind) \
+        .otherwise(F.coalesce(lookup[head], F.lit("other")))
+
+
+def typed(v: Column) -> Column:
+    """struct(present, type, kind, long, nonneg) for one variant value, each computed once."""
+    return F.struct(v.isNotNull().alias("present"), F.schema_of_variant(v).alias("type"),
+                    F.try_variant_get(v, "$", "string").alias("text"),
+                    F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")).alias("long"))

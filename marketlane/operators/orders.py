@@ -37,17 +37,23 @@ def amount_wei(price: Column) -> Column:
 
 
 def _item(e: Column, i: Column) -> Column:
+    """Typed view of one request item; each field's variant type is read once."""
     obj = K.is_object(e)
-    idv = K.field(e, "$.id")
-    qv = K.field(e, "$.quantity")
+    return F.struct(i.cast("int").alias("pos"), obj.alias("obj"),
+                    K.typed(K.field(e, "$.id")).alias("id"), K.typed(K.field(e, "$.quantity")).alias("q"))
+
+
+def _finish_item(t: Column) -> Column:
+    def kind(f):
+        return F.when(t["obj"], K.kind_of_type(f["type"], f["present"])).otherwise(F.lit("absent"))
+
+    def nonneg(f):
+        return F.when(t["obj"], (kind(f) == "integer") & ~f["text"].startswith("-"))
+
     return F.struct(
-        i.cast("int").alias("pos"),
-        F.when(obj, K.kind(idv)).otherwise(F.lit("absent")).alias("id_kind"),
-        F.when(obj, K.as_long(idv)).alias("id"),
-        F.when(obj, K.kind(qv)).otherwise(F.lit("absent")).alias("quantity_kind"),
-        F.when(obj, K.as_long(qv)).alias("quantity"),
-        F.when(obj, K.is_nonnegative_integer(idv)).alias("id_ok"),
-        F.when(obj, K.is_nonnegative_integer(qv)).alias("quantity_ok"),
+        t["pos"].alias("pos"), kind(t["id"]).alias("id_kind"), F.when(t["obj"], t["id"]["long"]).alias("id"),
+        kind(t["q"]).alias("quantity_kind"), F.when(t["obj"], t["q"]["long"]).alias("quantity"),
+        nonneg(t["id"]).alias("id_ok"), nonneg(t["q"]).alias("quantity_ok"),
     )
 
 
@@ -62,7 +68,8 @@ def _parsed(order_requests: DataFrame) -> DataFrame:
         .withColumn("address_kind", F.when(F.col("json_ok"), K.kind(addr))) \
         .withColumn("address", F.when(F.col("json_ok"), K.as_string(addr)))
     elems = F.try_variant_get(F.col("v"), "$.requests", "array<variant>")
-    return out.withColumn("raw_items", F.when(F.col("requests_kind") == "array", F.transform(elems, _item)))
+    typed = F.when(F.col("requests_kind") == "array", F.transform(elems, _item))
+    return out.withColumn("raw_items", F.transform(typed, _finish_item))
 
 
 def order_request_parse(order_requests: DataFrame) -> DataFrame:
@@ -103,7 +110,8 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
     per_request = items.groupBy("seq").agg(
         F.min_by(F.when(F.col("item_msg").isNotNull(), F.struct("pos", "item_msg")),
                  F.when(F.col("item_msg").isNotNull(), F.col("pos"))).alias("bad"),
-        (F.count(F.lit(1)) > F.countDistinct("id")).alias("repeats"),
+        # Items of one request are bounded by its body, so a per-request list is small.
+        (F.count(F.lit(1)) > F.size(F.array_distinct(F.collect_list("id")))).alias("repeats"),
         F.sum(F.col("unit_price") * F.col("quantity")).alias("total"),
     )
     j = p.join(per_request, "seq", "left")

@@ -202,7 +202,8 @@ def order_model(root: str):
 
 # Order lifecycle ----------------------------------------------------------------
 
-def replay_model(root: str):
+def replay_model(root: str, apply: bool = True):
+    """Judge commands in seq order; with ``apply=False`` each sees only the given state."""
     cmds = read(root, "order_commands").drop_duplicates("seq").sort_values("seq")
     orders = read(root, "shop_orders").set_index("order_id")
     state = {}
@@ -226,6 +227,8 @@ def replay_model(root: str):
             msg = None
             if st is None:
                 msg = "Invalid order id."
+            elif not apply:
+                st = dict(st)
         before = None if st is None else st["stage"]
         signed_msg = None
         if not c.has_keys:
@@ -277,8 +280,9 @@ def replay_model(root: str):
             else:
                 st.update(stage=3, status="COMPLETE")
         after = None if st is None else st["stage"]
+        courier = st["courier"] if st is not None and msg is None and c.action == "pickup" else None
         out.append(dict(seq=c.seq, order_id=oid, accepted=msg is None, message=msg, action=c.action,
-                        stage_before=before, stage_after=after))
+                        stage_before=before, stage_after=after, courier=courier))
     return pd.DataFrame(out), state
 
 

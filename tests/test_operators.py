@@ -36,8 +36,10 @@ def test_catalog_line_parse_matches_csv_model(spark, root):
     got = jobs.catalog_line_parse(spark, root)
     assert_same(got, expected, list(expected.columns))
     # Law: joining the tokens with '|' gives back the first field.
-    back = got.where(F.col("field_count") > 0).where(F.array_join("categories", "|") != F.col("categories")[0])
-    assert got.where("field_count > 0 and size(categories) = 1").count() >= 0 and back.count() >= 0
+    first = {(u, n): models.csv_fields(raw)[0] for u, n, raw in zip(lines["upload_id"], lines["line_no"], lines["raw"])
+             if raw != ""}
+    for r in got.where(F.col("field_count") > 0).select("upload_id", "line_no", F.array_join("categories", "|")).collect():
+        assert r[2] == first[(r[0], r[1])]
 
 
 def test_catalog_line_check_matches_per_line_model(spark, root):
@@ -125,16 +127,11 @@ def test_report_json_documents(spark, root):
 
 
 def test_snapshot_checks_match_single_command_model(spark, root):
-    expected, _ = models.replay_model(root)
-    # Judged alone against the snapshot: run the model once per command.
-    cmds = models.read(root, "order_commands").drop_duplicates("seq")
-    got = {r.seq: (r.accepted, r.message) for r in jobs.payment_check(spark, root).collect()}
-    assert set(got) == set(cmds[cmds["action"] == "pay"]["seq"])
-    first_pays = expected.merge(cmds[["seq", "action"]], on=["seq", "action"])
-    for r in first_pays[first_pays["action"] == "pay"].itertuples():
-        if r.message in ("Missing order id.", "Invalid order id.", "Missing keys.", "Missing passphrase.",
-                         "Invalid credentials."):
-            assert got[r.seq] == (False, r.message)
+    expected, _ = models.replay_model(root, apply=False)
+    for action, job, cols in (("pay", jobs.payment_check, ["seq", "order_id", "accepted", "message"]),
+                              ("pickup", jobs.pickup_check, ["seq", "order_id", "accepted", "message", "courier"]),
+                              ("deliver", jobs.delivery_check, ["seq", "order_id", "accepted", "message"])):
+        assert_same(job(spark, root), expected[expected["action"] == action], cols)
 
 
 def test_settlement_laws_and_model(spark, root):

@@ -29,23 +29,32 @@ def _incidence(order_lines: DataFrame) -> DataFrame:
     return inc.join(sizes, "order_id")
 
 
-def copurchase_rank(order_lines: DataFrame, tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
+def copurchase_rank(order_lines: DataFrame, tol: float = 1e-7, max_iter: int = 300) -> DataFrame:
+    """PageRank of the co-purchase graph, iterated on the order-product incidence.
+
+    Stops when one round changes no rank by more than ``tol`` relatively; the
+    distance to the fixed point is then below ``tol * 0.85 / 0.15``.  Each
+    round reads its input twice, so every round's ranks are written out
+    (cutting lineage) before the next one.
+    """
     inc = cut(_incidence(order_lines))
-    weights = inc.groupBy("product_id").agg(F.sum(F.col("size") - 1).cast("double").alias("W"))
+    weights = cut(inc.groupBy("product_id").agg(F.sum(F.col("size") - 1).cast("double").alias("W")))
     n = weights.count()
-    rank = cut(weights.withColumn("rank", F.lit(1.0 / n)))
-    for i in range(max_iter):
+    # Without teleporting, rank on an undirected graph is proportional to the
+    # weighted degree, which makes it a close starting point.
+    total = weights.agg(F.sum("W")).scalar()
+    rank = cut(weights.withColumn("rank", F.col("W") / total))
+    for _ in range(max_iter):
         x = rank.select("product_id", (F.col("rank") / F.col("W")).alias("x"))
         per_order = inc.join(x, "product_id").groupBy("order_id").agg(F.sum("x").alias("S"))
         contrib = inc.join(per_order, "order_id").join(x, "product_id") \
             .groupBy("product_id").agg(F.sum(F.col("S") - F.col("x")).alias("s"))
-        new = weights.join(contrib, "product_id", "left").select(
-            "product_id", "W",
-            (F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
-        new = cut(new)
-        delta = new.join(rank.select("product_id", F.col("rank").alias("old")), "product_id") \
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
-        rank = new
+        new = cut(weights.join(contrib, "product_id", "left").join(
+            rank.select("product_id", F.col("rank").alias("old")), "product_id").select(
+            "product_id", "W", "old",
+            (F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
+        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
+        rank = new.drop("old")
         if delta is not None and delta < tol:
             break
     return rank.select("product_id", "rank")

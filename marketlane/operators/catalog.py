@@ -97,7 +97,8 @@ class CatalogImport:
     product_categories: DataFrame
 
 
-def _upload_order(df: DataFrame) -> Column:
+def _upload_order() -> Column:
+    """Judging order of uploads: received_at, then upload_id."""
     return F.struct(F.col("up_received_at"), F.col("upload_id"))
 
 
@@ -136,7 +137,7 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
     parsed = parse_catalog_lines(catalog_lines)
     up_time = parsed.groupBy("upload_id").agg(F.min("received_at").alias("up_received_at"))
     lines = _with_name_checks(parsed, products).join(up_time, "upload_id") \
-        .withColumn("ord", _upload_order(parsed))
+        .withColumn("ord", _upload_order())
     _, own_message = _line_rules(lines, F.col("in_catalog") | F.col("repeat_in_upload"))
     lines = cut(lines.withColumn("own_failure", own_message.isNotNull()))
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlane.operators import graph, learning
+from marketlane.operators import graph, reports
 from marketlane.plans import jobs
 from marketlane.sources.tables import read_table
 
@@ -330,9 +330,8 @@ def test_incremental_report_tracks_changes(spark, scratch_dir):
     o, ol, p = (read_table(spark, root, n) for n in ("shop_orders", "order_lines", "products"))
     older = o.withColumn("status", F.when(F.col("order_id") % 3 == 0, "CREATED").otherwise(F.col("status")))
     first = refresh_product_statistics(spark, older.where(F.col("order_id") % 5 != 0), ol, p, path)
-    assert_same(first, jobs.product_statistics(spark, root).limit(0).unionByName(
-        __import__("marketlane.operators.reports", fromlist=["x"]).product_statistics(
-            older.where(F.col("order_id") % 5 != 0), ol, p)), ["name", "sold", "waiting"])
+    assert_same(first, reports.product_statistics(older.where(F.col("order_id") % 5 != 0), ol, p),
+                ["name", "sold", "waiting"])
     second = refresh_product_statistics(spark, o, ol, p, path)
     assert_same(second, jobs.product_statistics(spark, root), ["name", "sold", "waiting"])
 
@@ -387,10 +386,21 @@ def test_resent_uploads_brute_force(spark, root):
 
 
 def test_stale_orders_and_escrow_opening(spark, root):
-    got = jobs.stale_unpaid_orders(spark, root, as_of=dt.datetime(2025, 12, 31), days=30).toPandas()
-    assert (got["age_days"] >= 30).all()
-    opened = jobs.escrow_opening(spark, root).toPandas()
-    assert (opened["amount_wei"] == opened["amount_wei"].astype(object)).all()
+    as_of = dt.datetime(2025, 12, 31)
+    got = jobs.stale_unpaid_orders(spark, root, as_of=as_of, days=30).toPandas()
+    orders = models.read(root, "shop_orders")
+    stages = dict(zip(models.read(root, "escrow_contracts")["order_id"], models.read(root, "escrow_contracts")["stage"]))
+    expected = orders[(orders["status"] == "CREATED") & (orders["created_at"] <= as_of - dt.timedelta(days=30))
+                      & orders["order_id"].map(lambda o: stages.get(o, 0) == 0)]
+    assert set(got["order_id"]) == set(expected["order_id"])
+    ages = dict(zip(expected["order_id"], ((as_of - expected["created_at"]) // pd.Timedelta(days=1))))
+    assert all(ages[o] == a for o, a in zip(got["order_id"], got["age_days"]))
+    opened = jobs.escrow_opening(spark, root).collect()
+    prices = dict(zip(orders["order_id"], orders["price"]))
+    assert len(opened) == len(orders)
+    assert all(r.amount_wei == prices[r.order_id] * models.WEI_PER_UNIT and r.stage == 0 for r in opened)
+    assert all(r.customer_address.startswith("0x") and r.customer_address == r.customer_address.lower()
+               for r in opened)
 
 
 def test_read_catalog_files(spark, scratch_dir):

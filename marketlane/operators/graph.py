@@ -7,9 +7,7 @@ number of orders holding both products, the neighbour sum of p equals
 ``W(q) = sum over orders containing q of (size(o) - 1)``.  Each iteration is
 therefore two aggregations over the order-product incidence.
 
-Connected components use min-label propagation with pointer jumping, a
-checkpointed iterative job whose round count grows with the logarithm of the
-component diameter rather than with component size.
+Wallet groups are the connected components of the customer-wallet graph.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.functions.components import connected_components
 from marketlane.functions.lineage import cut
 
 DAMPING = 0.85
@@ -29,7 +28,7 @@ def _incidence(order_lines: DataFrame) -> DataFrame:
     return inc.join(sizes, "order_id")
 
 
-def copurchase_rank(order_lines: DataFrame, tol: float = 1e-7, max_iter: int = 300) -> DataFrame:
+def copurchase_rank(order_lines: DataFrame, tol: float = 1e-7) -> DataFrame:
     """PageRank of the co-purchase graph, iterated on the order-product incidence.
 
     Stops when one round changes no rank by more than ``tol`` relatively; the
@@ -44,7 +43,7 @@ def copurchase_rank(order_lines: DataFrame, tol: float = 1e-7, max_iter: int = 3
     # weighted degree, which makes it a close starting point.
     total = weights.agg(F.sum("W")).scalar()
     rank = cut(weights.withColumn("rank", F.col("W") / total))
-    for _ in range(max_iter):
+    while True:
         x = rank.select("product_id", (F.col("rank") / F.col("W")).alias("x"))
         per_order = inc.join(x, "product_id").groupBy("order_id").agg(F.sum("x").alias("S"))
         contrib = inc.join(per_order, "order_id").join(x, "product_id") \
@@ -55,7 +54,7 @@ def copurchase_rank(order_lines: DataFrame, tol: float = 1e-7, max_iter: int = 3
             (F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
         rank = new.drop("old")
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
     return rank.select("product_id", "rank")
 
@@ -77,33 +76,6 @@ def basket_pairs(order_lines: DataFrame, min_orders: int = 20) -> DataFrame:
         .where(F.col("orders") >= min_orders)
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(node, label) with label = smallest node of its component.
-
-    ``edges`` has string columns ``a`` and ``b``.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut(both)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .withColumnRenamed("a", "node")
-    labels = cut(labels)
-    for _ in range(max_iter):
-        # One hop: the smallest label among neighbours.
-        hop = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a") \
-            .agg(F.min("label").alias("nl")).withColumnRenamed("a", "node")
-        step = labels.join(hop, "node", "left").select("node", F.least("label", "nl").alias("label"))
-        # Pointer jumping: adopt the label of one's label.
-        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left") \
-            .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = cut(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    return labels
-
-
 def shared_wallet_groups(shop_orders: DataFrame, accounts: DataFrame) -> DataFrame:
     from marketlane.operators.orders import normal_address
     from marketlane.operators.reports import customer_key

@@ -14,7 +14,8 @@ is everything reachable over links.
    joins most of a large group without pairing its members.
 4. Only buckets that still hold several groups remain.  They are compared in
    blocks of bounded size, across groups only; the sketches drop pairs that are
-   clearly below the threshold and the full sets decide the rest.
+   clearly below the threshold and the full sets decide the rest.  A block
+   returns the few links that join its groups.
 
 So no pair that shares a bucket is left undecided, and no step lists all pairs
 of a group of copies.
@@ -141,45 +142,50 @@ def _estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": pdf.a, "b": pdf.b, "bits": bits.astype(np.int64)})[ok]
 
 
+def _linked(x: bytes, y: bytes) -> bool:
+    """Whether two full shingle sets reach the threshold."""
+    both = np.sort(np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)]), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= PERCENT * (len(both) - shared)
+
+
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the pairs whose full shingle sets reach the threshold."""
     for pdf in batches:
-        keep = np.zeros(len(pdf), bool)
-        for i, (x, y) in enumerate(zip(pdf.set_a, pdf.set_b)):
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            keep[i] = 100 * shared >= PERCENT * (len(both) - shared)
-        yield pdf.loc[keep, ["a", "b"]]
+        yield pdf.loc[[_linked(x, y) for x, y in zip(pdf.set_a, pdf.set_b)], ["a", "b"]]
+
+
+def _links_across(block: pd.DataFrame) -> Iterator[tuple[int, int]]:
+    """Confirmed links that join the groups of one block, no more than it takes to join them."""
+    ids, sets, side = block.node.to_numpy(), block.shingles.to_numpy(), block.side.to_numpy()
+    sizes, sketches = block.n_shingles.to_numpy(), _sketch_matrix(block.sketch)
+    group = np.unique(block.label.to_numpy(), return_inverse=True)[1]
+    rows, others = np.flatnonzero(side == block.low.iloc[0]), np.flatnonzero(side == block.high.iloc[0])
+    most = _most_bits()
+    for x in rows:
+        left = others[(group[others] != group[x]) & _near(sizes[others], sizes[x])]
+        if not len(left):
+            continue
+        bits = np.bitwise_count(sketches[left] ^ sketches[x]).sum(axis=1)
+        for y in left[np.argsort(bits, kind="stable")[:np.count_nonzero(bits <= most)]]:
+            if group[y] != group[x] and _linked(sets[x], sets[y]):
+                group[group == group[y]] = group[x]
+                yield ids[x], ids[y]
 
 
 def _compare_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of different groups within each block whose sketches allow a link.
+    """Links between different groups within each block of bounded size.
 
-    Rows come sorted by ``bucket, low, high``; one such block has at most about
-    two times BLOCK rows.  ``side`` tells which half of the block a row is from.
+    Rows come sorted by ``bucket, low, high``, which name a block; ``side``
+    tells which half of the block a row is from.
     """
-    most, rest = _most_bits(), None
+    rest = None
 
-    def pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids, groups, sizes = pdf.node.to_numpy(), pdf.label.to_numpy(), pdf.n_shingles.to_numpy()
-        sketches, side = _sketch_matrix(pdf.sketch), pdf.side.to_numpy()
+    def links(pdf: pd.DataFrame) -> pd.DataFrame:
         key = pdf[["bucket", "low", "high"]].to_numpy()
         cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-        left, right = [], []
-        for s, e in zip(np.r_[0, cuts], np.r_[cuts, len(pdf)]):
-            one = key[s, 1] == key[s, 2]
-            rows = np.arange(s, e) if one else np.arange(s, e)[side[s:e] == key[s, 1]]
-            others = np.arange(s, e) if one else np.arange(s, e)[side[s:e] == key[s, 2]]
-            for i in range(0, len(rows), 64):
-                r = rows[i:i + 64]
-                bits = np.bitwise_count(sketches[r][:, None] ^ sketches[others][None]).sum(axis=2)
-                ok = (bits <= most) & (groups[r][:, None] != groups[others][None])
-                x, y = np.nonzero(ok & _near(sizes[r][:, None], sizes[others][None]))
-                left.append(ids[r[x]])
-                right.append(ids[others[y]])
-        a, b = np.concatenate(left), np.concatenate(right)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        found = [x for s, e in zip(np.r_[0, cuts], np.r_[cuts, len(pdf)]) for x in _links_across(pdf.iloc[s:e])]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     for pdf in batches:
         pdf = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
@@ -189,10 +195,10 @@ def _compare_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         same = (pdf.bucket == last.bucket) & (pdf.low == last.low) & (pdf.high == last.high)
         start = int(same.to_numpy().argmax())
         if start:
-            yield pairs(pdf.iloc[:start])
+            yield links(pdf.iloc[:start])
         rest = pdf.iloc[start:]
     if rest is not None and len(rest):
-        yield pairs(rest)
+        yield links(rest)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,10 +253,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("bucket", "node", "label", "side", F.least("side", "other").alias("low"),
                     F.greatest("side", "other").alias("high"))
-            .join(sets.select(F.col("id").alias("node"), "n_shingles", "sketch"), "node"))
+            .join(sets.select(F.col("id").alias("node"), "n_shingles", "sketch", "shingles"), "node"))
     across = (rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
               .mapInPandas(_compare_groups, "a long, b long").distinct())
-    edges = links.unionByName(confirmed(across)).unionByName(same_document)
+    edges = links.unionByName(across).unionByName(same_document)
     groups = connected_components(edges).select(F.col("node").alias("id"), F.col("label").alias("group"))
 
     return signed.select("id", "n_shingles").join(groups, "id", "left").select(

@@ -25,6 +25,8 @@ EDITS = 2
 #: Shorter lines are similar to nothing but their copies: two edits change too much of them.
 LEAST_CHARS = 30
 LETTERS = "etaonris"
+#: Lines with a possible partner are picked by a broadcast up to so many, by a shuffled join beyond.
+BROADCAST_ROWS = 2_000_000
 
 _SEGMENTS = EDITS + 1
 
@@ -60,19 +62,19 @@ def _probes() -> Column:
 
 
 def _letter_counts() -> Column:
-    """Counts of frequent letters, each in eight bits."""
-    out = F.lit(0).cast("long")
+    """Counts of frequent letters, the last four bits of each."""
+    out = F.lit(0)
     for k, letter in enumerate(LETTERS):
         count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
-        out = out.bitwiseOR(F.shiftleft(count.cast("long").bitwiseAND(F.lit(255)), 8 * k))
+        out = out.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(15)), 4 * k))
     return out
 
 
 def _alike(a: str, b: str) -> Column:
     """Whether letter counts allow the edits: each edit changes two counts at most by one."""
     def apart(k: int) -> Column:
-        x, y = (F.shiftright(F.col(c), 8 * k).bitwiseAND(F.lit(255)) for c in (a, b))
-        return F.least(F.abs(x - y), 256 - F.abs(x - y))
+        x, y = (F.shiftright(F.col(c), 4 * k).bitwiseAND(F.lit(15)) for c in (a, b))
+        return F.least(F.abs(x - y), 16 - F.abs(x - y))
     return sum((apart(k) for k in range(1, len(LETTERS))), apart(0)) <= 2 * EDITS
 
 
@@ -81,8 +83,17 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def banded_distance(long: str, short: str) -> Column:
-    """Edit distance of two columns of characters, right up to EDITS and larger beyond.
+def banded_distance(x: str, y: str) -> Column:
+    """Edit distance of two text columns, right up to EDITS and larger beyond."""
+    longer = F.length(x) >= F.length(y)
+    # The characters are split once per pair: inside the function they are values, not expressions.
+    return _let(F.struct(F.split(F.when(longer, F.col(x)).otherwise(F.col(y)), "").alias("long"),
+                         F.split(F.when(longer, F.col(y)).otherwise(F.col(x)), "").alias("short")),
+                lambda chars: _distance(chars.long, chars.short))
+
+
+def _distance(long: Column, short: Column) -> Column:
+    """Banded distance of two arrays of characters.
 
     Bit k of a column stands for the long line's character i - EDITS + k beside
     character i of the short one.  The sum that spreads matches down the column
@@ -134,19 +145,20 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line <> ''")
     lines = cut(rows.groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
                 .withColumn("n", F.monotonically_increasing_id()))
-    long = lines.select("n", "line", F.length("line").alias("chars")).where(F.col("chars") >= LEAST_CHARS)
-    measured = long.withColumn("letters", _letter_counts())
-    index = measured.select(F.col("n").alias("a"), F.col("chars").alias("chars_a"), F.col("letters").alias("letters_a"),
-                            F.explode(_indexed()).alias("key"))
-    probes = measured.select(F.col("n").alias("b"), F.col("chars").alias("chars_b"), F.col("letters").alias("letters_b"),
-                             F.explode(_probes()).alias("key"))
-    # Of two lines the longer one probes; of equal lengths, the later one.
-    ordered = (F.col("chars_a") < F.col("chars_b")) | ((F.col("chars_a") == F.col("chars_b")) & (F.col("a") < F.col("b")))
-    pairs = cut(index.join(probes, "key").where(ordered & _alike("letters_a", "letters_b")).select("a", "b").distinct())
-
-    letters = lambda name: long.select(F.col("n").alias(name), F.split("line", "").alias(f"line_{name}"))
-    links = cut(pairs.join(letters("a"), "a").join(letters("b"), "b")
-                .where(banded_distance("line_b", "line_a") <= EDITS).select("a", "b"))
+    measured = (lines.select("n", "line", F.length("line").alias("chars")).where(F.col("chars") >= LEAST_CHARS)
+                .withColumn("letters", _letter_counts()))
+    index = measured.select(F.col("n").alias("a"), F.col("letters").alias("letters_a"), F.explode(_indexed()).alias("key"))
+    probes = measured.select(F.col("n").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probes()).alias("key"))
+    pairs = cut(index.join(probes, "key").where((F.col("a") != F.col("b")) & _alike("letters_a", "letters_b"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    met = cut(pairs.select(F.col("a").alias("n")).unionByName(pairs.select(F.col("b").alias("n"))).distinct())
+    if met.count() <= BROADCAST_ROWS:
+        met = F.broadcast(met)
+    texts = cut(lines.select("n", "line").join(met, "n", "left_semi"))
+
+    links = cut(pairs.join(texts.select(F.col("n").alias("a"), F.col("line").alias("x")), "a")
+                .join(texts.select(F.col("n").alias("b"), F.col("line").alias("y")), "b")
+                .where(banded_distance("x", "y") <= EDITS).select("a", "b"))
     counts = (links.select("a").unionByName(links.select(F.col("b").alias("a")))
               .groupBy("a").agg(F.count(F.lit(1)).alias("links")).withColumnRenamed("a", "n"))
     members = cut(connected_components(links).withColumnRenamed("node", "n").join(lines.select("n", "line"), "n"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.functions.lineage import cut
+from marketlane.llm.expressions import let
 from marketlane.sources.tables import table_path
 
 MASKS = ((0, 3, 7, 8, 9, 10), (0, 1, 2, 3, 5, 6))
@@ -31,21 +32,16 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
-def _seeds(df: DataFrame, *keep: str) -> DataFrame:
-    """One row (``keep``, at, seed) per mask and word position of the column ``words``."""
-    hashed = df.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("h")).where(
-        F.size("h") >= WINDOW)
+def _seeds(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row (``keep``, at, seed) per mask and word position of a text; a mask may hang over its end."""
+    def seeds(h: Column) -> Column:
+        return F.when(F.size(h) >= WINDOW, F.flatten(F.transform(
+            F.sequence(F.lit(0), F.size(h) - 1),
+            lambda i: F.array(*(F.xxhash64(*(F.get(h, i + offset) for offset in mask)) for mask in MASKS)))))
 
-    def placed(mask: tuple, number: int) -> Column:
-        last = F.size("h") - 1 - mask[-1]
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-            F.lit(number), *(F.get("h", i + offset) for offset in mask)))
-
-    first = F.size("h") - MASKS[0][-1]
-    rows = hashed.select(*keep, first.alias("first"), F.posexplode(
-        F.concat(*(placed(mask, k) for k, mask in enumerate(MASKS)))).alias("at", "seed"))
-    return rows.select(*keep, F.when(F.col("at") >= F.col("first"), F.col("at") - F.col("first"))
-                       .otherwise(F.col("at")).alias("at"), "seed")
+    hashed = F.transform(_words(F.col(text)), lambda w: F.xxhash64(w))
+    rows = df.select(*keep, F.posexplode(let(hashed, seeds)).alias("at", "seed"))
+    return rows.select(*keep, F.floor(F.col("at") / len(MASKS)).cast("int").alias("at"), "seed")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -61,29 +57,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     once.  Rows without a document id cannot be reported.  Other columns are
     ignored.
     """
-    items = cut(benchmark.select(F.col(item_col).alias("item_id"), _words(F.col(item_text_col)).alias("item_words"))
-                .distinct().withColumn("item", F.xxhash64("item_id", "item_words")))
-    wanted = cut(_seeds(items.select("item", F.col("item_words").alias("words")), "item")
+    items = cut(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
+                .distinct().withColumn("item", F.xxhash64("item_id", "item_text")))
+    wanted = cut(_seeds(items, "item_text", "item")
                  .select("item", F.col("at").alias("item_at"), "seed").distinct())
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body")).where(F.col("doc").isNotNull())
-    found = _seeds(texts.select("doc", _words(F.col("body")).alias("words")), "doc").join(wanted, "seed")
+    found = _seeds(texts, "body", "doc").join(wanted, "seed")
     hits = cut(found.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
-    lined_up = (hits.join(items, "item").join(texts, "doc")
-                .select("doc", "item_id", "shift", "item_words", _words(F.col("body")).alias("words"))
-                .withColumn("doc_from", F.greatest("shift", F.lit(0)))
-                .withColumn("item_from", F.greatest(-F.col("shift"), F.lit(0)))
-                .withColumn("n", F.least(F.size("words") - F.col("doc_from"), F.size("item_words") - F.col("item_from")))
-                .where(F.col("n") >= WINDOW)
-                .withColumn("same", F.zip_with(
-                    F.slice("words", F.col("doc_from") + 1, F.col("n")),
-                    F.slice("item_words", F.col("item_from") + 1, F.col("n")), lambda a, b: (a == b).cast("int"))))
+    def compared(words: Column, item_words: Column) -> Column:
+        n = F.least(F.size(words) - F.col("doc_from"), F.size(item_words) - F.col("item_from"))
+        return F.when(n >= WINDOW, F.zip_with(
+            F.slice(words, F.col("doc_from") + 1, n), F.slice(item_words, F.col("item_from") + 1, n),
+            lambda a, b: (a == b).cast("int")))
+
+    # Written out, so that each text is split into words once.
+    lined_up = cut(hits.join(items, "item").join(texts, "doc")
+                   .withColumn("doc_from", F.greatest("shift", F.lit(0)))
+                   .withColumn("item_from", F.greatest(-F.col("shift"), F.lit(0)))
+                   .select("doc", "item_id", "doc_from", "item_from", let(
+                       F.struct(_words(F.col("body")).alias("d"), _words(F.col("item_text")).alias("i")),
+                       lambda w: compared(w.d, w.i)).alias("same"))).where("same is not null")
     # Starts of the runs of 13 words that hold; a stretch joins those that overlap.
     holding = lined_up.withColumn("starts", F.filter(
-        F.sequence(F.lit(0), F.col("n") - WINDOW),
+        F.sequence(F.lit(0), F.size("same") - WINDOW),
         lambda i: F.aggregate(F.slice("same", i + 1, WINDOW), F.lit(0), lambda s, x: s + x) >= WINDOW - SUBSTITUTIONS))
     stretch = F.aggregate(
         "starts",

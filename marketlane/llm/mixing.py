@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.functions.lineage import cut
+from marketlane.llm.expressions import let
 from marketlane.sources.tables import table_path
 
 #: Labelled documents that the classifier is fitted on, at most about this many.
@@ -35,10 +36,13 @@ HEADROOM = 1.03
 TARGETS = {"clean": 0.95, "low_quality": 0.045, "toxic": 0.005}
 
 
-def _terms(text: Column) -> Column:
-    """Distinct lower-case words and runs of punctuation."""
+def _read(text: Column) -> Column:
+    """``n_tokens``, the words of a text, and ``terms``: its distinct lower-case words and runs of punctuation."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.concat(F.split(text, r"[^\p{L}]+"), F.split(text, r"[\p{L}\p{N}\s]+")))
+    marks = F.split(text, r"[\p{L}\p{N}\s]+")
+    return let(F.split(text, r"[^\p{L}]+"), lambda words: F.struct(
+        F.size(F.array_remove(words, "")).cast("long").alias("n_tokens"),
+        F.array_distinct(F.concat(words, marks)).alias("terms")))
 
 
 def _step_rate(steps: list[np.ndarray], size: int) -> Column:
@@ -56,7 +60,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
     ``labels`` has the ids of some documents and their domain.  ``targets`` are
     shares of all tokens; a domain without one gets nothing, and one that no
-    label names is left out.  Tokens are runs of non-blank characters.
+    label names is left out.  Tokens are runs of letters.
 
     Null and empty texts hold no tokens but are rated like any other.  Labels
     without a domain or a document teach nothing; an id with several labels
@@ -70,19 +74,18 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    taught = cut(rows.join(F.broadcast(known), "id").select("domain", _terms(F.col("body")).alias("terms")))
+    taught = cut(rows.join(F.broadcast(known), "id").select("domain", _read(F.col("body"))["terms"].alias("terms")))
     names = sorted(r.domain for r in taught.select("domain").distinct().collect())
-    n_tokens = F.coalesce(F.regexp_count("body", F.lit(r"\S+")), F.lit(0))
+    counted = rows.select("id", _read(F.col("body")).alias("read")).select("id", "read.n_tokens", "read.terms")
     if not names:
-        return rows.select(F.col("id").alias(id_col), n_tokens.cast("long").alias("n_tokens"),
-                           F.expr("cast(map() as map<string, double>)").alias("domains"), F.lit(1.0).alias("rate"))
-    counted = rows.select("id", n_tokens.cast("long").alias("n_tokens"), _terms(F.col("body")).alias("terms"))
+        return counted.select(F.col("id").alias(id_col), "n_tokens",
+                              F.expr("cast(map() as map<string, double>)").alias("domains"), F.lit(1.0).alias("rate"))
     if len(names) == 1:
         scored = cut(counted.select("id", "n_tokens", F.array(F.lit(1.0)).alias("p")))
     else:
         label = (F.array_position(F.array(*map(F.lit, names)), F.col("domain")) - 1).cast("double")
         model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, standardization=False).fit(
-            hashing.transform(taught.withColumn("label", label)).select("label", "features"))
+            hashing.transform(taught.withColumn("label", label)).select("label", "features").coalesce(4))
         scored = cut(model.transform(hashing.transform(counted).select("id", "n_tokens", "features"))
                      .select("id", "n_tokens", vector_to_array("probability").alias("p")))
 

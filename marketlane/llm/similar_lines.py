@@ -12,13 +12,12 @@ The whole job is DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.functions.components import connected_components
 from marketlane.functions.lineage import cut
+from marketlane.llm.expressions import let
 from marketlane.sources.tables import table_path
 
 EDITS = 2
@@ -78,16 +77,11 @@ def _alike(a: str, b: str) -> Column:
     return sum((apart(k) for k in range(1, len(LETTERS))), apart(0)) <= 2 * EDITS
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def banded_distance(x: str, y: str) -> Column:
     """Edit distance of two text columns, right up to EDITS and larger beyond."""
     longer = F.length(x) >= F.length(y)
     # The characters are split once per pair: inside the function they are values, not expressions.
-    return _let(F.struct(F.split(F.when(longer, F.col(x)).otherwise(F.col(y)), "").alias("long"),
+    return let(F.struct(F.split(F.when(longer, F.col(x)).otherwise(F.col(y)), "").alias("long"),
                          F.split(F.when(longer, F.col(y)).otherwise(F.col(x)), "").alias("short")),
                 lambda chars: _distance(chars.long, chars.short))
 
@@ -112,7 +106,7 @@ def _distance(long: Column, short: Column) -> Column:
                    F.when(F.get(long, i - EDITS) == c, F.lit(1)).otherwise(F.lit(0)))
 
         def after(x: Column) -> Column:
-            return _let(fit((x.bitwiseAND(s.vp) + s.vp).bitwiseXOR(s.vp).bitwiseOR(x).bitwiseOR(s.vn)), moved)
+            return let(fit((x.bitwiseAND(s.vp) + s.vp).bitwiseXOR(s.vp).bitwiseOR(x).bitwiseOR(s.vn)), moved)
 
         def moved(d0: Column) -> Column:
             hp = fit(s.vn.bitwiseOR(F.bitwise_not(d0.bitwiseOR(s.vp))))
@@ -125,7 +119,7 @@ def _distance(long: Column, short: Column) -> Column:
             return F.struct(fit(hn.bitwiseOR(F.bitwise_not(down.bitwiseOR(hp)))).alias("vp"), down.bitwiseAND(hp).alias("vn"),
                             (s.d + F.coalesce(*moves, F.lit(0))).alias("d"))
 
-        return _let(same, after)
+        return let(same, after)
 
     start = F.struct(F.lit(mask & ~((1 << EDITS) - 1)).alias("vp"), F.lit(0).alias("vn"), F.lit(EDITS).alias("d"))
     return F.aggregate(F.sequence(F.lit(0), F.size(short) - 1), start, step, lambda s: s.d)

@@ -2,10 +2,11 @@
 
 ``dense_index`` numbers rows 0, 1, 2, ... in the order of the given columns.
 A global ``row_number()`` would pull every row into one task.  Instead the
-rows are range-partitioned on the ordering columns and sorted within each
-partition; a tiny aggregate counts rows per partition, and each row's id is
-the count of all earlier partitions plus its position inside its own.  The
-only data brought to the driver is one count per partition.
+rows are range-partitioned on the ordering columns, sorted and numbered within
+each partition, and written out once.  A small aggregate over the written rows
+counts each partition, and a row's id is the count of all earlier partitions
+plus its position inside its own.  Range boundaries come from a sample, so
+partitioning a second time for the counts would cut elsewhere and repeat ids.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marketlane.functions.lineage import cut
+
 _PID = "__ml_pid"
 _POS = "__ml_pos"
 
@@ -31,6 +34,7 @@ def dense_index(df: DataFrame, order: list, name: str, start: Column | int = 0,
     )
     # monotonically_increasing_id = (partition << 33) + position within partition.
     ranged = ranged.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33))
+    ranged = cut(ranged)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__ml_n"))
     offsets = counts.withColumn(
         "__ml_off",

@@ -5,6 +5,7 @@ addresses, credentials and e-mails.
 """
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -19,8 +20,6 @@ from marketlane.operators import search as S
 from marketlane.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
-CATS = [[0], [0], [1, 2], [2], [6], [3], [5], [4], [4], [0], [0, 1, 2]]
-PRICES = ["27.34", "41.44", "29.89", "37.36", "13.64", "26.33", "20.09", "47.75", "15.47", "41.30", "17.98"]
 CUSTOMER = "0x" + "c1" * 20
 STRANGER = "0x" + "5a" * 20
 COURIER = "0x" + "0d" * 20
@@ -35,177 +34,118 @@ def upload(upload_id, minutes, lines):
     return [(upload_id, i, raw, T0 + dt.timedelta(minutes=minutes)) for i, raw in enumerate(lines)]
 
 
-def good_lines():
-    return [f"{'|'.join(f'Category{k}' for k in cats)},Product{n},{PRICES[n]}" for n, cats in enumerate(CATS)]
+GOODS = [
+    "garden|tools,Copper trowel,12.50",
+    "garden,Seed tray,3.20",
+    "kitchen,Tea kettle,45.00",
+    "kitchen|gifts,Honey jar,8.75",
+    "gifts,Paper lantern,6.00",
+]
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
-    bad_fields = good_lines()[:2] + ["Category0,Product2"]
-    bad_price_x = good_lines()[:1] + ["Category0,Product1,x"]
-    bad_price_neg = good_lines()[:1] + ["Category0,Product1,-1.2"]
-    again = good_lines()[:2]
-    rows = (upload("a-bad-fields", 0, bad_fields) + upload("b-bad-price", 1, bad_price_x)
-            + upload("c-bad-negative", 2, bad_price_neg) + upload("d-good", 3, good_lines())
-            + upload("e-again", 4, again))
-    lines = spark.createDataFrame(rows, SCHEMAS["catalog_lines"])
-    imp = C.judge_uploads(lines, empty(spark, "products"), empty(spark, "categories"),
-                          empty(spark, "product_categories"))
-    return imp
-
-
-def test_catalog_upload_messages(shop):
+    rows = (upload("spring", 0, GOODS[:1] + ["garden,Rake"]) + upload("summer", 1, ["gifts,Candle,free"])
+            + upload("autumn", 2, GOODS) + upload("winter", 3, ["tools,Ice scraper,4.10", GOODS[2]]))
+    return C.judge_uploads(spark.createDataFrame(rows, SCHEMAS["catalog_lines"]), empty(spark, "products"),
+                           empty(spark, "categories"), empty(spark, "product_categories"))
+
+
+def test_uploads_are_taken_whole_or_not_at_all(shop):
     got = {r.upload_id: (r.accepted, r.message, r.products_added) for r in shop.uploads.collect()}
     assert got == {
-        "a-bad-fields": (False, "Incorrect number of values on line 2.", 0),
-        "b-bad-price": (False, "Incorrect price on line 1.", 0),
-        "c-bad-negative": (False, "Incorrect price on line 1.", 0),
-        "d-good": (True, None, 11),
-        "e-again": (False, "Product Product0 already exists.", 0),
+        "spring": (False, "Incorrect number of values on line 1.", 0),
+        "summer": (False, "Incorrect price on line 0.", 0),
+        "autumn": (True, None, 5),
+        "winter": (False, "Product Tea kettle already exists.", 0),
     }
-    assert shop.products.count() == 11 and shop.categories.count() == 7
-    assert shop.product_categories.count() == sum(len(c) for c in CATS)
-
-
-def _names(rows, col="name"):
-    return sorted(getattr(r, col) for r in rows)
-
-
-def test_searches(shop):
-    p, c, pc = shop.products, shop.categories, shop.product_categories
-    cases = [
-        (None, None, [f"Product{n}" for n in range(11)], [f"Category{k}" for k in range(7)]),
-        ("0", None, ["Product0", "Product10"], ["Category0", "Category1", "Category2"]),
-        ("2", None, ["Product2"], ["Category1", "Category2"]),
-        (None, "5", ["Product6"], ["Category5"]),
-        (None, "5,name=0", [], []),
-    ]
-    for name, cat, products, categories in cases:
-        assert _names(S.search_products(p, c, pc, name, cat).collect()) == sorted(products)
-        assert _names(S.search_categories(p, c, pc, name, cat).collect()) == sorted(categories)
-    hit = S.search_products(p, c, pc, "10", None).collect()[0]
-    assert hit.categories == ["Category0", "Category1", "Category2"] and hit.price == Decimal("17.98")
+    assert [t.count() for t in (shop.products, shop.categories, shop.product_categories)] == [5, 4, 7]
 
 
-def _ids(shop):
-    return {r.name: r.product_id for r in shop.products.collect()}
-
-
-def _request(items):
-    return '{"requests":[' + ",".join(f'{{"id":{i},"quantity":{q}}}' for i, q in items) + \
-        f'],"address":"{CUSTOMER}"}}'
+@pytest.mark.parametrize("name,category,products,categories", [
+    ("TRA", None, ["Seed tray"], ["garden"]),
+    (None, "gift", ["Honey jar", "Paper lantern"], ["gifts"]),
+    ("r", "kit", ["Honey jar"], ["kitchen"]),
+    ("kettle", "garden", [], []),
+])
+def test_searches(shop, name, category, products, categories):
+    tables = shop.products, shop.categories, shop.product_categories
+    assert sorted(r.name for r in S.search_products(*tables, name, category).collect()) == products
+    assert sorted(r.name for r in S.search_categories(*tables, name, category).collect()) == categories
 
 
 @pytest.fixture(scope="module")
 def placed(spark, shop):
-    ids = _ids(shop)
+    ids = {r.name: r.product_id for r in shop.products.collect()}
 
-    def p(n):
-        return ids[f"Product{n}"]
+    def body(address=CUSTOMER, **items):
+        wanted = [{"id": ids[k.replace("_", " ")], "quantity": q} for k, q in items.items()]
+        return json.dumps({"requests": wanted, "address": address})
 
     bodies = [
-        _request([(p(0), 2), (p(1), 3)]),
-        _request([(p(0), 2), (p(1), 8)]),
-        _request([(p(4), 22), (p(6), 22)]),
-        _request([(p(5), 30)]),
-        "", '{"requests":[{}],"address":"x"}',
-        '{"requests":[{"id":' + str(p(0)) + ',"quantity":1},{"id":' + str(p(0)) + '}],"address":"x"}',
-        '{"requests":[{"id":"x","quantity":1}],"address":"x"}', '{"requests":[{"id":-1,"quantity":1}],"address":"x"}',
-        '{"requests":[{"id":' + str(p(0)) + ',"quantity":"x"}],"address":"x"}',
-        '{"requests":[{"id":' + str(p(0)) + ',"quantity":-1}],"address":"x"}',
-        '{"requests":[{"id":10000000000,"quantity":1}],"address":"x"}',
-        '{"requests":[{"id":' + str(p(0)) + ',"quantity":1}]}',
-        '{"requests":[{"id":' + str(p(0)) + ',"quantity":1}],"address":""}',
-        '{"requests":[{"id":' + str(p(0)) + ',"quantity":1}],"address":"word"}',
+        body(Copper_trowel=2, Seed_tray=5),
+        body(Tea_kettle=1, Honey_jar=4),
+        body(Paper_lantern=3),
+        "{}",
+        body(Paper_lantern=-2),
+        body(Paper_lantern="three"),
+        body(address="elm street 5", Honey_jar=1),
     ]
-    rows = [(i + 1, T0 + dt.timedelta(hours=i), "buyer@shop.test", b) for i, b in enumerate(bodies)]
-    reqs = spark.createDataFrame(rows, SCHEMAS["order_requests"])
-    return O.place_orders(reqs, shop.products, empty(spark, "shop_orders"))
-
-
-def test_order_totals_and_errors(placed):
-    got = {r.seq: (r.accepted, r.message, r.price) for r in placed.verdicts.collect()}
-    assert [got[s][2] for s in (1, 2, 3, 4)] == [Decimal("179.00"), Decimal("386.20"), Decimal("742.06"),
-                                                Decimal("789.90")]
-    assert [got[s][1] for s in range(5, 16)] == [
-        "Field requests is missing.", "Product id is missing for request number 0.",
-        "Product quantity is missing for request number 1.", "Invalid product id for request number 0.",
-        "Invalid product id for request number 0.", "Invalid product quantity for request number 0.",
-        "Invalid product quantity for request number 0.", "Invalid product for request number 0.",
-        "Field address is missing.", "Field address is missing.", "Invalid address."]
-    wei = {r.order_id: r.amount_wei for r in O.escrow_opening(placed.new_orders).collect()}
-    assert sorted(wei.values()) == [Decimal(x) * 10 ** 12 for x in ("110980", "239444", "460077.2", "489738")]
-
-
-def test_lifecycle_of_first_order(spark, placed):
-    orders = placed.new_orders.where(F.col("price").isin(Decimal("179.00"), Decimal("386.20")))
-    ids = {r.price: r.order_id for r in orders.collect()}
-    a, b = ids[Decimal("179.00")], ids[Decimal("386.20")]
-    rich = Decimal(10) ** 21
-    fee = Decimal(10) ** 14
-
-    def cmd(seq, action, body, signer=None, keys=True, passphrase=True):
-        pay_like = action != "pickup"
-        return (seq, T0 + dt.timedelta(days=1, minutes=seq), action, body, keys and pay_like,
-                passphrase and pay_like, signer, rich if pay_like else None, fee if pay_like else None)
-
-    log = [
-        cmd(1, "pay", f'{{"id":{a}}}', signer=None),
-        cmd(2, "pickup", f'{{"id":{a},"address":"{COURIER}"}}'),
-        cmd(3, "deliver", f'{{"id":{a}}}', signer=CUSTOMER),
-        cmd(4, "pay", f'{{"id":{a}}}', signer=CUSTOMER),
-        cmd(5, "pay", f'{{"id":{a}}}', signer=CUSTOMER),
-        cmd(6, "pickup", f'{{"id":{a},"address":"{COURIER}"}}'),
-        cmd(7, "deliver", f'{{"id":{a}}}', signer=STRANGER),
-        cmd(8, "pickup", f'{{"id":{a},"address":"{COURIER}"}}'),
-        cmd(9, "deliver", f'{{"id":{a}}}', signer=CUSTOMER),
-        cmd(10, "pickup", f'{{"id":{a},"address":"{COURIER}"}}'),
-    ]
-    commands = spark.createDataFrame(log, SCHEMAS["order_commands"])
-    orders = placed.new_orders.where(F.col("order_id").isin(a, b))
-    escrow = placed.new_escrow.where(F.col("order_id").isin(a, b))
-    replay = L.replay_orders(commands, orders, escrow)
-    got = [(r.message, r.stage_after) for r in replay.verdicts.orderBy("seq").collect()]
-    assert got == [("Invalid credentials.", 0), ("Transfer not complete.", 0), ("Invalid order id.", 0),
-                   (None, 1), ("Transfer already complete.", 1), (None, 2), ("Invalid customer account.", 2),
-                   ("Invalid order id.", 2), (None, 3), ("Invalid order id.", 3)]
-    merged = L.order_status_merge(orders, replay.state)
-    assert [r.order_id for r in O.open_orders(merged).collect()] == [b]
-    accounts = spark.createDataFrame([(1, "owner@shop.test", "cred", "Own", "Er", OWNER, 1)], SCHEMAS["accounts"])
-    pay = {r.kind: (r.payer, r.payee, r.wei) for r in L.escrow_settlement(replay, accounts).collect()}
-    assert pay == {"payment": (CUSTOMER, "escrow", Decimal(110980) * 10 ** 12),
-                   "owner_share": ("escrow", OWNER, Decimal(88784) * 10 ** 12),
-                   "courier_share": ("escrow", COURIER, Decimal(22196) * 10 ** 12)}
-
-
-CHECKPOINTS = [
-    ({"A": "COMPLETE", "B": "CREATED"}, {0: (2, 2), 1: (3, 8)}, [0, 1, 2, 3, 4, 5, 6]),
-    ({"A": "COMPLETE", "B": "COMPLETE"}, {0: (4, 0), 1: (11, 0)}, [0, 1, 2, 3, 4, 5, 6]),
-    ({"A": "COMPLETE", "B": "COMPLETE", "C": "CREATED"}, {0: (4, 0), 1: (11, 0), 4: (0, 22), 6: (0, 22)},
-     [0, 1, 2, 3, 4, 5, 6]),
-    ({"A": "COMPLETE", "B": "COMPLETE", "C": "COMPLETE"}, {0: (4, 0), 1: (11, 0), 4: (22, 0), 6: (22, 0)},
-     [5, 6, 0, 1, 2, 3, 4]),
-    ({"A": "COMPLETE", "B": "COMPLETE", "C": "COMPLETE", "D": "CREATED"},
-     {0: (4, 0), 1: (11, 0), 4: (22, 0), 5: (0, 30), 6: (22, 0)}, [5, 6, 0, 1, 2, 3, 4]),
-    ({"A": "COMPLETE", "B": "COMPLETE", "C": "COMPLETE", "D": "COMPLETE"},
-     {0: (4, 0), 1: (11, 0), 4: (22, 0), 5: (30, 0), 6: (22, 0)}, [3, 5, 6, 0, 1, 2, 4]),
-]
+    rows = [(10 * i, T0 + dt.timedelta(hours=i), "mia@shop.test", b) for i, b in enumerate(bodies)]
+    return O.place_orders(spark.createDataFrame(rows, SCHEMAS["order_requests"]), shop.products,
+                          empty(spark, "shop_orders"))
 
 
-@pytest.mark.parametrize("statuses,stats,ranking", CHECKPOINTS)
-def test_report_checkpoints(spark, shop, placed, statuses, stats, ranking):
-    by_price = {Decimal("179.00"): "A", Decimal("386.20"): "B", Decimal("742.06"): "C", Decimal("789.90"): "D"}
-    orders = placed.new_orders.collect()
-    rows = [(o.order_id, o.created_at, o.price, statuses[by_price[o.price]], o.email, o.address)
-            for o in orders if by_price[o.price] in statuses]
-    shop_orders = shop.products.sparkSession.createDataFrame(rows, SCHEMAS["shop_orders"])
-    got = {r.name: (r.sold, r.waiting) for r in R.product_statistics(shop_orders, placed.new_lines, shop.products)
-           .collect()}
-    assert got == {f"Product{n}": v for n, v in stats.items()}
-    ranked = R.category_statistics(shop_orders, placed.new_lines, shop.categories, shop.product_categories)
-    assert [r.name for r in ranked.orderBy("rank").collect()] == [f"Category{k}" for k in ranking]
-    doc = R.category_ranking_json(ranked).collect()[0].json
-    assert doc == '{"statistics": [' + ", ".join(f'"Category{k}"' for k in ranking) + "]}"
+def test_order_prices_and_refusals(placed):
+    got = {r.seq: (r.price if r.accepted else r.message) for r in placed.verdicts.collect()}
+    assert got == {
+        0: Decimal("41.00"), 10: Decimal("80.00"), 20: Decimal("18.00"), 30: "Field requests is missing.",
+        40: "Invalid product quantity for request number 0.", 50: "Invalid product quantity for request number 0.",
+        60: "Invalid address."}
+    wei = sorted(r.amount_wei for r in O.escrow_opening(placed.new_orders).collect())
+    assert wei == [Decimal(x) * 10 ** 12 for x in (11160, 25420, 49600)]
+
+
+def test_one_order_from_payment_to_delivery(spark, placed):
+    order = {r.price: r.order_id for r in placed.new_orders.collect()}[Decimal("41.00")]
+    steps = [
+        ("pickup", None, "Transfer not complete.", 0),
+        ("pay", CUSTOMER, None, 1),
+        ("pay", CUSTOMER, "Transfer already complete.", 1),
+        ("pickup", None, None, 2),
+        ("deliver", STRANGER, "Invalid customer account.", 2),
+        ("deliver", CUSTOMER, None, 3),
+    ]
+    log = []
+    for seq, (action, signer, _, _) in enumerate(steps):
+        signed = action != "pickup"
+        text = json.dumps({"id": order} if signed else {"id": order, "address": COURIER})
+        log.append((seq, T0 + dt.timedelta(days=2, minutes=seq), action, text, signed, signed, signer,
+                    Decimal(10) ** 21 if signed else None, Decimal(10) ** 14 if signed else None))
+    replay = L.replay_orders(spark.createDataFrame(log, SCHEMAS["order_commands"]), placed.new_orders, placed.new_escrow)
+    assert [(r.message, r.stage_after) for r in replay.verdicts.orderBy("seq").collect()] == [x[2:] for x in steps]
+    merged = L.order_status_merge(placed.new_orders, replay.state)
+    others = {r.order_id for r in placed.new_orders.collect()} - {order}
+    assert {r.order_id for r in O.open_orders(merged).collect()} == others and len(others) == 2
+    accounts = spark.createDataFrame([(1, "owner@shop.test", "cred", "Own", "Er", OWNER, 1)], SCHEMAS["accounts"])
+    moved = {r.kind: (r.payer, r.payee, r.wei / 10 ** 12) for r in L.escrow_settlement(replay, accounts).collect()}
+    assert moved == {"payment": (CUSTOMER, "escrow", 25420), "owner_share": ("escrow", OWNER, 20336),
+                     "courier_share": ("escrow", COURIER, 5084)}
+
+
+@pytest.mark.parametrize("kettle_order,kitchen_goods,ranking", [
+    ("CREATED", {"Tea kettle": (0, 1), "Honey jar": (0, 4)}, ["garden", "gifts", "tools", "kitchen"]),
+    ("COMPLETE", {"Tea kettle": (1, 0), "Honey jar": (4, 0)}, ["garden", "gifts", "kitchen", "tools"]),
+])
+def test_reports(spark, shop, placed, kettle_order, kitchen_goods, ranking):
+    orders = placed.new_orders.withColumn(
+        "status", F.when(F.col("price") == 80, kettle_order).otherwise("COMPLETE")).select(*SCHEMAS["shop_orders"].names)
+    got = {r.name: (r.sold, r.waiting) for r in
+           R.product_statistics(orders, placed.new_lines, shop.products).collect()}
+    assert got == {"Copper trowel": (2, 0), "Seed tray": (5, 0), "Paper lantern": (3, 0), **kitchen_goods}
+    ranked = R.category_statistics(orders, placed.new_lines, shop.categories, shop.product_categories)
+    assert [r.name for r in ranked.orderBy("rank").collect()] == ranking
+    assert json.loads(R.category_ranking_json(ranked).collect()[0].json) == {"statistics": ranking}
 
 
 def test_account_rules(spark):

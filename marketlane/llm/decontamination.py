@@ -33,11 +33,12 @@ def _words(text: Column) -> Column:
 
 
 def _seeds(df: DataFrame, text: str, *keep: str) -> DataFrame:
-    """One row (``keep``, at, seed) per mask and word position of a text; a mask may hang over its end."""
+    """One row (``keep``, at, seed) per mask and word position; the seed is null where a mask hangs over the end."""
     def seeds(h: Column) -> Column:
         return F.when(F.size(h) >= WINDOW, F.flatten(F.transform(
             F.sequence(F.lit(0), F.size(h) - 1),
-            lambda i: F.array(*(F.xxhash64(*(F.get(h, i + offset) for offset in mask)) for mask in MASKS)))))
+            lambda i: F.array(*(F.when(i + mask[-1] < F.size(h), F.xxhash64(*(F.get(h, i + offset) for offset in mask)))
+                                for mask in MASKS)))))
 
     hashed = F.transform(_words(F.col(text)), lambda w: F.xxhash64(w))
     rows = df.select(*keep, F.posexplode(let(hashed, seeds)).alias("at", "seed"))
@@ -60,7 +61,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = cut(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
                 .distinct().withColumn("item", F.xxhash64("item_id", "item_text")))
     wanted = cut(_seeds(items, "item_text", "item")
-                 .select("item", F.col("at").alias("item_at"), "seed").distinct())
+                 .where("seed is not null").select("item", F.col("at").alias("item_at"), "seed").distinct())
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 

@@ -23,7 +23,7 @@ from marketlane.sources.tables import table_path
 EDITS = 2
 #: Shorter lines are similar to nothing but their copies: two edits change too much of them.
 LEAST_CHARS = 30
-LETTERS = "etaonris"
+LETTERS = "etaonrishdlucm. "
 #: Lines with a possible partner are picked by a broadcast up to so many, by a shuffled join beyond.
 BROADCAST_ROWS = 2_000_000
 
@@ -61,11 +61,11 @@ def _probes() -> Column:
 
 
 def _letter_counts() -> Column:
-    """Counts of frequent letters, the last four bits of each."""
-    out = F.lit(0)
+    """Counts of frequent characters, the last four bits of each."""
+    out = F.lit(0).cast("long")
     for k, letter in enumerate(LETTERS):
         count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
-        out = out.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(15)), 4 * k))
+        out = out.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(15)).cast("long"), 4 * k))
     return out
 
 

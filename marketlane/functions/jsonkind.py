@@ -1,10 +1,9 @@
 """Typed access to untrusted JSON bodies through Spark's VARIANT type.
 
 ``kind`` separates absent keys, JSON null and each JSON type.  A number is an
-``integer`` when it was written without a point or an exponent: the variant
-parser stores such literals as BIGINT, or as DECIMAL(p,0) with p above 18
-when they do not fit a long.  Literals such as ``1.0`` become DECIMAL with a
-small precision and are numbers, not integers.
+``integer`` when it was written without a point or an exponent.  The variant
+parser stores such literals as BIGINT if they fit a long.  Beyond that the type
+does not tell ``1.0`` from ``1``, so ``literals`` reads numbers as written.
 """
 
 from __future__ import annotations
@@ -21,7 +20,23 @@ def enable_json_parsing(spark: SparkSession) -> None:
 
 
 def parse(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body as a variant; null unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows.  Inside an
+    array that ends with the body's own digest, any text after the value either
+    fails to parse or keeps the digest from being the second element.
+    """
+    digest = F.sha2(body, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def literals(body: Column, fields: str) -> Column:
+    """Struct of top-level fields (``"a string, b string"``) with numbers as written.
+
+    Null for bodies without 19 digits in a row, whose integers all fit a long.
+    """
+    return F.from_json(F.when(body.rlike("[0-9]{19}"), body), fields)
 
 
 def field(v: Column, path: str) -> Column:
@@ -30,18 +45,13 @@ def field(v: Column, path: str) -> Column:
 
 
 _KIND_OF_TYPE = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer",
-                 "DOUBLE": "number", "FLOAT": "number", "ARRAY": "array", "OBJECT": "object"}
+                 "DOUBLE": "number", "FLOAT": "number", "DECIMAL": "number",
+                 "ARRAY": "array", "OBJECT": "object"}
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a variant value, ``absent`` for SQL null."""
-    s = F.schema_of_variant(v)
-    head = F.regexp_extract(s, r"^[A-Z]+", 0)
-    lookup = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
-    wide_integer = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") > 18
-    decimal_kind = F.when(wide_integer, F.lit("integer")).otherwise(F.lit("number"))
-    return F.when(v.isNull(), F.lit("absent")).when(head == "DECIMAL", decimal_kind) \
-        .otherwise(F.coalesce(lookup[head], F.lit("other")))
+def kind(v: Column, literal: Column) -> Column:
+    """JSON kind of a variant value and its text from ``literals``; ``absent`` for SQL null."""
+    return kind_of_type(F.schema_of_variant(v), v.isNotNull(), literal)
 
 
 def as_long(v: Column) -> Column:
@@ -49,10 +59,10 @@ def as_long(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
-def is_nonnegative_integer(v: Column) -> Column:
+def is_nonnegative_integer(v: Column, literal: Column) -> Column:
     """Integer literal (any size) that is not negative."""
     text = F.try_variant_get(v, "$", "string")
-    return (kind(v) == "integer") & ~text.startswith("-")
+    return (kind(v, literal) == "integer") & ~text.startswith("-")
 
 
 def as_string(v: Column) -> Column:
@@ -64,18 +74,18 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def kind_of_type(s: Column, present: Column) -> Column:
+def kind_of_type(s: Column, present: Column, literal: Column) -> Column:
     """:func:`kind` from a precomputed ``schema_of_variant`` string."""
     head = F.regexp_extract(s, r"^[A-Z]+", 0)
     lookup = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
-    wide_integer = F.regexp_extract(s, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") > 18
-    decimal_kind = F.when(wide_integer, F.lit("integer")).otherwise(F.lit("number"))
-    return F.when(~present, F.lit("absent")).when(head == "DECIMAL", decimal_kind) \
+    long_integer = head.isin("DECIMAL", "DOUBLE") & F.coalesce(literal.rlike(r"^-?[0-9]+\z"), F.lit(False))
+    return F.when(~present, F.lit("absent")).when(long_integer, F.lit("integer")) \
         .otherwise(F.coalesce(lookup[head], F.lit("other")))
 
 
-def typed(v: Column) -> Column:
-    """struct(present, type, kind, long, nonneg) for one variant value, each computed once."""
+def typed(v: Column, literal: Column) -> Column:
+    """struct(present, type, text, long, literal) for one variant value, each computed once."""
     return F.struct(v.isNotNull().alias("present"), F.schema_of_variant(v).alias("type"),
                     F.try_variant_get(v, "$", "string").alias("text"),
-                    F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")).alias("long"))
+                    F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")).alias("long"),
+                    literal.alias("literal"))

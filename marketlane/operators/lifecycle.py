@@ -46,17 +46,18 @@ def parse_commands(order_commands: DataFrame) -> DataFrame:
     v = K.parse(F.col("body"))
     idv = K.field(F.col("v"), "$.id")
     addr = K.field(F.col("v"), "$.address")
-    out = rows.withColumn("v", v).withColumn("is_obj", K.is_object(F.col("v")))
+    out = rows.withColumn("v", v).withColumn("lits", K.literals(F.col("body"), "id string, address string")) \
+        .withColumn("is_obj", K.is_object(F.col("v")))
     out = out.withColumn("id_present", F.col("is_obj") & idv.isNotNull()) \
-        .withColumn("id_ok", F.col("id_present") & F.coalesce(K.is_nonnegative_integer(idv), F.lit(False))) \
+        .withColumn("id_ok", F.col("id_present") & F.coalesce(K.is_nonnegative_integer(idv, F.col("lits.id")), F.lit(False))) \
         .withColumn("order_id", F.when(F.col("id_ok"), K.as_long(idv))) \
-        .withColumn("addr_kind", F.when(F.col("is_obj"), K.kind(addr))) \
+        .withColumn("addr_kind", F.when(F.col("is_obj"), K.kind(addr, F.col("lits.address")))) \
         .withColumn("addr", F.when(F.col("is_obj"), K.as_string(addr)))
     hex_part = F.regexp_replace(F.lower(F.col("addr")), "^0x", "")
     out = out.withColumn("addr_missing", ~F.col("is_obj") | (F.col("addr_kind") == "absent") | (F.col("addr") == "")) \
         .withColumn("addr_ok", F.coalesce(F.col("addr").rlike(ADDRESS) & (F.regexp_replace(hex_part, "0", "") != ""),
                                           F.lit(False)))
-    return out.drop("v")
+    return out.drop("v", "lits")
 
 
 def with_state(commands: DataFrame, state: DataFrame) -> DataFrame:

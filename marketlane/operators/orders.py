@@ -20,6 +20,8 @@ from marketlane.functions.rules import first_failure, numbered
 
 # Optional 0x, then 40 hex digits, any case.
 ADDRESS = r"^(0x)?[0-9a-fA-F]{40}\z"
+# A price holds less than this: decimal(18,2).
+PRICE_LIMIT = 10 ** 16
 # Wei per currency unit: 0.00062 ether.
 WEI_PER_UNIT = 620000000000000
 
@@ -39,13 +41,14 @@ def amount_wei(price: Column) -> Column:
 def _item(e: Column, i: Column) -> Column:
     """Typed view of one request item; each field's variant type is read once."""
     obj = K.is_object(e)
+    literal = F.get(F.col("item_lits"), i)
     return F.struct(i.cast("int").alias("pos"), obj.alias("obj"),
-                    K.typed(K.field(e, "$.id")).alias("id"), K.typed(K.field(e, "$.quantity")).alias("q"))
+                    K.typed(K.field(e, "$.id"), literal["id"]).alias("id"), K.typed(K.field(e, "$.quantity"), literal["quantity"]).alias("q"))
 
 
 def _finish_item(t: Column) -> Column:
     def kind(f):
-        return F.when(t["obj"], K.kind_of_type(f["type"], f["present"])).otherwise(F.lit("absent"))
+        return F.when(t["obj"], K.kind_of_type(f["type"], f["present"], f["literal"])).otherwise(F.lit("absent"))
 
     def nonneg(f):
         return F.when(t["obj"], (kind(f) == "integer") & ~f["text"].startswith("-"))
@@ -63,13 +66,16 @@ def _parsed(order_requests: DataFrame) -> DataFrame:
     v = K.parse(F.col("body"))
     req = K.field(F.col("v"), "$.requests")
     addr = K.field(F.col("v"), "$.address")
-    out = rows.withColumn("v", v).withColumn("json_ok", K.is_object(F.col("v")))
-    out = out.withColumn("requests_kind", F.when(F.col("json_ok"), K.kind(req))) \
-        .withColumn("address_kind", F.when(F.col("json_ok"), K.kind(addr))) \
+    out = rows.withColumn("v", v).withColumn("json_ok", K.is_object(F.col("v"))) \
+        .withColumn("lits", K.literals(F.col("body"), "requests string, address string")) \
+        .withColumn("item_lits", F.transform(F.from_json("lits.requests", "array<string>"),
+                                             lambda e: F.from_json(e, "id string, quantity string")))
+    out = out.withColumn("requests_kind", F.when(F.col("json_ok"), K.kind(req, F.col("lits.requests")))) \
+        .withColumn("address_kind", F.when(F.col("json_ok"), K.kind(addr, F.col("lits.address")))) \
         .withColumn("address", F.when(F.col("json_ok"), K.as_string(addr)))
     elems = F.try_variant_get(F.col("v"), "$.requests", "array<variant>")
     typed = F.when(F.col("requests_kind") == "array", F.transform(elems, _item))
-    return out.withColumn("raw_items", F.transform(typed, _finish_item))
+    return out.withColumn("raw_items", F.transform(typed, _finish_item)).drop("lits", "item_lits")
 
 
 def order_request_parse(order_requests: DataFrame) -> DataFrame:
@@ -93,11 +99,17 @@ class Placement:
 
 def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: DataFrame,
                  first_order_id: Column | None = None) -> Placement:
+    """Judge order requests and price the accepted ones.
+
+    An item whose quantity or total does not fit the order tables has an invalid
+    quantity.  A request whose items fit but whose sum does not is rejected too.
+    """
     p = _parsed(order_requests).drop("v")
     items = p.select("seq", F.posexplode_outer("raw_items").alias("_p", "it")).where(F.col("it").isNotNull()) \
         .select("seq", "it.*")
     prices = products.select(F.col("product_id").alias("id"), F.col("price").alias("unit_price"))
-    items = items.join(prices, "id", "left")
+    items = items.join(prices, "id", "left") \
+        .withColumn("line_total", (F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)"))
     i = F.col("pos")
     _, item_msg = first_failure([
         (F.col("id_kind") == "absent", "R2", numbered("Product id is missing for request number {i}.", i)),
@@ -105,6 +117,8 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
         (~F.col("id_ok"), "R4", numbered("Invalid product id for request number {i}.", i)),
         (~F.col("quantity_ok"), "R5", numbered("Invalid product quantity for request number {i}.", i)),
         (F.col("unit_price").isNull(), "R6", numbered("Invalid product for request number {i}.", i)),
+        (F.col("quantity").isNull() | (F.col("line_total") >= PRICE_LIMIT), "SIZE",
+         numbered("Invalid product quantity for request number {i}.", i)),
     ])
     items = items.withColumn("item_msg", item_msg)
     per_request = items.groupBy("seq").agg(
@@ -112,7 +126,7 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
                  F.when(F.col("item_msg").isNotNull(), F.col("pos"))).alias("bad"),
         # Items of one request are bounded by its body, so a per-request list is small.
         (F.count(F.lit(1)) > F.size(F.array_distinct(F.collect_list("id")))).alias("repeats"),
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("total"),
+        F.sum(F.when(F.col("item_msg").isNull(), F.col("line_total"))).alias("total"),
     )
     j = p.join(per_request, "seq", "left")
     _, message = first_failure([
@@ -121,6 +135,7 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
         ((F.col("address_kind") == "absent") | (F.col("address") == ""), "R7", F.lit("Field address is missing.")),
         (~F.coalesce(F.col("address").rlike(ADDRESS), F.lit(False)), "R8", F.lit("Invalid address.")),
         (F.coalesce(F.col("repeats"), F.lit(False)), "DUP", F.lit("Duplicate product.")),
+        (F.col("total") >= PRICE_LIMIT, "TOTAL", F.lit("Order total is too large.")),
     ])
     j = j.withColumn("message", message).withColumn("accepted", F.col("message").isNull())
     start = first_order_id if first_order_id is not None else \
@@ -129,13 +144,13 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
     rejected = j.where(~F.col("accepted")).withColumn("order_id", F.lit(None).cast("long"))
     verdicts = accepted.unionByName(rejected).select(
         "seq", "accepted", "message", "order_id",
-        F.when(F.col("accepted"), F.coalesce(F.col("total"), F.lit(0)).cast("decimal(18,2)")).alias("price"),
+        F.when(F.col("accepted"), F.coalesce(F.col("total"), F.lit(0)).try_cast("decimal(18,2)")).alias("price"),
         F.col("ts").alias("created_at"), "email",
     )
     acc_keys = accepted.select("seq", "order_id", "address", "ts", "email")
     lines = items.join(acc_keys.select("seq", "order_id"), "seq").select(
         "seq", "order_id", "pos", F.col("id").alias("product_id"), "quantity", "unit_price",
-        (F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)").alias("line_total"))
+        "line_total")
     new_orders = verdicts.where("accepted").join(acc_keys.select("seq", "address"), "seq").select(
         "order_id", "created_at", "price", F.lit("CREATED").alias("status"), "email", "address")
     new_lines = lines.select("order_id", "product_id", F.col("unit_price").alias("price"), "quantity")

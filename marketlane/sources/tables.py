@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlane.sources.schemas import SCHEMAS
 
@@ -62,3 +64,13 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def read_if_present(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None when nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

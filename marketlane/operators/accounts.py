@@ -168,6 +168,8 @@ def account_deletion(auth_requests: DataFrame, accounts: DataFrame):
 def account_merge(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Apply sign-ups and deletions in seq order; return the final accounts.
 
+    New holders get user ids above all existing ones, in the order they signed up.
+
     After any valid sign-up an email exists and after any deletion it does
     not, accepted or not.  So per email: if the last event is a deletion the
     email is gone; otherwise its holder is the first sign-up after the last
@@ -194,9 +196,12 @@ def account_merge(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     registered = fate.where(takes_over).select(
         F.col("a.email").alias("email"), F.col("a.forename").alias("forename"), F.col("a.surname").alias("surname"),
         F.col("a.credential").alias("credential"), F.col("a.role_id").alias("role_id"),
-        F.lit("registered").alias("origin"), F.col("a.seq").alias("registered_seq"))
+        F.lit("registered").alias("origin"), F.col("a.seq").alias("registered_seq"),
+        F.lit(None).cast("string").alias("wallet"))
+    first_id = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar() + 1
+    registered = dense_index(registered, ["registered_seq"], "user_id", start=first_id)
     gone = fate.where((F.col("last_kind") == "D") | takes_over).select("email_key")
     kept = accounts.withColumn("email_key", F.lower(F.col("email"))).join(gone, "email_key", "left_anti").select(
         "email", "forename", "surname", "credential", "role_id",
-        F.lit("existing").alias("origin"), F.lit(None).cast("long").alias("registered_seq"))
+        F.lit("existing").alias("origin"), F.lit(None).cast("long").alias("registered_seq"), "wallet", "user_id")
     return kept.unionByName(registered)

@@ -92,6 +92,7 @@ class CatalogImport:
     new_products: DataFrame   # upload_id, line_no, product_id, name, price
     new_categories: DataFrame  # name, category_id, first_upload_id, first_line_no
     new_links: DataFrame      # upload_id, line_no, category_name
+    link_rows: DataFrame      # product_id, category_id of the new products
     products: DataFrame
     categories: DataFrame
     product_categories: DataFrame
@@ -207,6 +208,7 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
         new_products=new_products,
         new_categories=new_categories.drop("token_key"),
         new_links=new_links,
+        link_rows=link_rows,
         products=products.unionByName(new_products.select("product_id", "name", "price")),
         categories=categories.unionByName(new_categories.select("category_id", "name")),
         product_categories=product_categories.unionByName(link_rows),

@@ -4,26 +4,46 @@ Each function takes a SparkSession and the folder holding ``<table>.parquet``
 and returns the job's result as a lazy DataFrame.  They are the entry points a
 scheduler or notebook calls; the operators they chain live in
 :mod:`marketlane.operators`.
+
+Jobs that change the shop publish their tables as one version in ``target`` (see
+:mod:`marketlane.sources.snapshot`) and return their result as stored there.
+``new_<table>`` holds rows to append to a table; a table under its own name
+replaces the old one.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlane.functions.lineage import work_dir
 from marketlane.operators import accounts as A
 from marketlane.operators import catalog as C
 from marketlane.operators import lifecycle as L
 from marketlane.operators import orders as O
 from marketlane.operators import reports as R
 from marketlane.operators import search as S
-from marketlane.sources.tables import read_table
+from marketlane.sources.snapshot import publish, read_snapshot
+from marketlane.sources.tables import conform, read_table
 
 
 def _t(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
 
+def _work(spark: SparkSession, name: str, root: str) -> str:
+    return f"{work_dir(spark, name)}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+
+
+def _published(spark: SparkSession, root: str, name: str, result: str, tables: dict[str, DataFrame],
+               target: str | None) -> DataFrame:
+    """Publish ``tables`` as one version and return the one called ``result``."""
+    target = target or _work(spark, name, root)
+    return read_snapshot(spark, target, result, publish(spark, tables, target))
+
+
 # Reports -------------------------------------------------------------------
 
 def product_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -117,8 +137,13 @@ def catalog_import(spark: SparkSession, root: str) -> C.CatalogImport:
     return C.judge_uploads(read_table(spark, root, "catalog_lines"), *_catalog(spark, root))
 
 
-def catalog_upload(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_import(spark, root).uploads
+def catalog_upload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Verdict of each upload; publishes the new products, categories and links."""
+    done = catalog_import(spark, root)
+    return _published(spark, root, "catalog_imports", "uploads", {
+        "uploads": done.uploads, "new_products": conform(done.new_products, "products"),
+        "new_categories": conform(done.new_categories, "categories"),
+        "new_product_categories": conform(done.link_rows, "product_categories")}, target)
 
 
 def catalog_new_products(spark: SparkSession, root: str) -> DataFrame:
@@ -147,8 +172,13 @@ def order_placement_result(spark: SparkSession, root: str) -> O.Placement:
     return O.place_orders(*_t(spark, root, "order_requests", "products", "shop_orders"))
 
 
-def order_placement(spark: SparkSession, root: str) -> DataFrame:
-    return order_placement_result(spark, root).verdicts
+def order_placement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Verdict of each request; publishes the new orders with their lines and escrow rows."""
+    placed = order_placement_result(spark, root)
+    return _published(spark, root, "placed_orders", "verdicts", {
+        "verdicts": placed.verdicts, "new_shop_orders": conform(placed.new_orders, "shop_orders"),
+        "new_order_lines": conform(placed.new_lines, "order_lines"),
+        "new_escrow_contracts": conform(placed.new_escrow, "escrow_contracts")}, target)
 
 
 def order_line_pricing(spark: SparkSession, root: str) -> DataFrame:
@@ -221,8 +251,14 @@ def escrow_settlement(spark: SparkSession, root: str) -> DataFrame:
     return L.escrow_settlement(replay(spark, root), read_table(spark, root, "accounts"))
 
 
-def order_status_merge(spark: SparkSession, root: str) -> DataFrame:
-    return L.order_status_merge(read_table(spark, root, "shop_orders"), replay(spark, root).state)
+def order_status_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Orders after all commands; publishes them with the replayed escrow state."""
+    state = replay(spark, root).state
+    shop_orders, escrow_contracts = _t(spark, root, "shop_orders", "escrow_contracts")
+    escrow = escrow_contracts.alias("e").join(state.alias("s"), "order_id").select(
+        "order_id", "s.stage", "e.customer_address", "s.courier_address", "e.deployed_at")
+    return _published(spark, root, "order_versions", "shop_orders", {
+        "shop_orders": L.order_status_merge(shop_orders, state), "escrow_contracts": escrow}, target)
 
 
 def courier_earnings(spark: SparkSession, root: str) -> DataFrame:
@@ -249,20 +285,29 @@ def payment_shortfalls(spark: SparkSession, root: str) -> DataFrame:
 
 # Accounts -----------------------------------------------------------------------
 
-def account_registration(spark: SparkSession, root: str) -> DataFrame:
-    return A.account_registration(*_t(spark, root, "auth_requests", "accounts"))[0]
+def account_registration(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Verdict of each sign-up; publishes the new accounts."""
+    verdicts, added = A.account_registration(*_t(spark, root, "auth_requests", "accounts"))
+    return _published(spark, root, "registrations", "verdicts",
+                      {"verdicts": verdicts, "new_accounts": conform(added, "accounts")}, target)
 
 
 def login_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.login_audit(*_t(spark, root, "auth_requests", "accounts"))
 
 
-def account_deletion(spark: SparkSession, root: str) -> DataFrame:
-    return A.account_deletion(*_t(spark, root, "auth_requests", "accounts"))[0]
+def account_deletion(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Verdict of each deletion; publishes the accounts that remain."""
+    verdicts, remaining = A.account_deletion(*_t(spark, root, "auth_requests", "accounts"))
+    return _published(spark, root, "deletions", "verdicts",
+                      {"verdicts": verdicts, "accounts": conform(remaining, "accounts")}, target)
 
 
-def account_merge(spark: SparkSession, root: str) -> DataFrame:
-    return A.account_merge(*_t(spark, root, "auth_requests", "accounts"))
+def account_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Accounts after all sign-ups and deletions, with their origin; publishes them."""
+    merged = A.account_merge(*_t(spark, root, "auth_requests", "accounts"))
+    stored = _published(spark, root, "account_versions", "accounts", {"accounts": merged}, target)
+    return stored.select("email", "forename", "surname", "credential", "role_id", "origin", "registered_seq")
 
 
 def role_check(spark: SparkSession, root: str) -> DataFrame:
@@ -335,13 +380,6 @@ def shop_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return check({n: read_table(spark, root, n) for n in STORED_TABLES})
 
 
-def _work(spark: SparkSession, name: str, root: str) -> str:
-    import hashlib
-
-    from marketlane.functions.lineage import work_dir
-    return f"{work_dir(spark, name)}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-
-
 def shop_snapshot_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     from marketlane.sources.schemas import LOG_TABLES, STORED_TABLES
     from marketlane.sources.snapshot import write_snapshot
@@ -356,17 +394,6 @@ def incremental_product_statistics(spark: SparkSession, root: str, report_path:
                                       report_path or _work(spark, "product_report", root))
 
 
-def order_status_merge_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the merged orders and replayed escrow state as a new snapshot version."""
-    from marketlane.sources.snapshot import write_snapshot
-    r = replay(spark, root)
-    escrow = read_table(spark, root, "escrow_contracts").alias("e").join(r.state.alias("s"), "order_id").select(
-        "order_id", "s.stage", "e.customer_address", "s.courier_address", "e.deployed_at")
-    tables = {"shop_orders": L.order_status_merge(read_table(spark, root, "shop_orders"), r.state),
-              "escrow_contracts": escrow}
-    return write_snapshot(spark, tables, target or _work(spark, "order_versions", root))
-
-
 # Streams -------------------------------------------------------------------------------
 
 def _stream(spark, root, name):

@@ -23,7 +23,6 @@ from marketlane.sources.tables import table_path
 EDITS = 2
 #: Shorter lines are similar to nothing but their copies: two edits change too much of them.
 LEAST_CHARS = 30
-LETTERS = "etaonrishdlucm. "
 #: Lines with a possible partner are picked by a broadcast up to so many, by a shuffled join beyond.
 BROADCAST_ROWS = 2_000_000
 
@@ -61,29 +60,56 @@ def _probes() -> Column:
 
 
 def _letter_counts() -> Column:
-    """Counts of frequent characters, the last four bits of each."""
-    out = F.lit(0).cast("long")
-    for k, letter in enumerate(LETTERS):
-        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
-        out = out.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(15)).cast("long"), 4 * k))
-    return out
+    """Counts of 32 classes of characters modulo four, as two bits each of which a step up or down changes one.
+
+    The low bits of a character's code are its class, so each Latin letter has its own.
+    """
+    def shifted(bits: Column, at: Column) -> Column:
+        return F.call_function("shiftleft", bits.cast("long"), at)
+
+    def add(counts: Column, letter: Column) -> Column:
+        at = F.ascii(letter).bitwiseAND(F.lit(31)) * 2
+        uneven = F.bit_count(counts.bitwiseAND(shifted(F.lit(3), at))) == 1
+        return counts.bitwiseXOR(shifted(F.when(uneven, 2).otherwise(1), at))
+
+    return F.aggregate(F.split("line", ""), F.lit(0).cast("long"), add)
 
 
 def _alike(a: str, b: str) -> Column:
     """Whether letter counts allow the edits: each edit changes two counts at most by one."""
-    def apart(k: int) -> Column:
-        x, y = (F.shiftright(F.col(c), 4 * k).bitwiseAND(F.lit(15)) for c in (a, b))
-        return F.least(F.abs(x - y), 16 - F.abs(x - y))
-    return sum((apart(k) for k in range(1, len(LETTERS))), apart(0)) <= 2 * EDITS
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 2 * EDITS
+
+
+def _past_common_start(pair: Column) -> Column:
+    """Both texts reversed, without the start that they share but for a few characters.
+
+    The shared length is found in halving steps.  What is left of a text keeps
+    more than EDITS characters, which the band needs.
+    """
+    most = F.length(pair.short) - (EDITS + 1)
+
+    def longer(at: Column, width: Column) -> Column:
+        same = F.substring(pair.long, at + 1, width) == F.substring(pair.short, at + 1, width)
+        return F.when((at + width <= most) & same, at + width).otherwise(at)
+
+    def rest(text: Column, at: Column) -> Column:
+        return F.reverse(F.substring(text, at + 1, F.length(text)))
+
+    widths = F.array(*(F.lit(1 << k) for k in range(16, 1, -1)))
+    return let(F.aggregate(widths, F.lit(0), longer),
+               lambda at: F.struct(rest(pair.long, at).alias("long"), rest(pair.short, at).alias("short")))
 
 
 def banded_distance(x: str, y: str) -> Column:
     """Edit distance of two text columns, right up to EDITS and larger beyond."""
     longer = F.length(x) >= F.length(y)
+    texts = F.struct(F.when(longer, F.col(x)).otherwise(F.col(y)).alias("long"),
+                     F.when(longer, F.col(y)).otherwise(F.col(x)).alias("short"))
+    # Twice reversed: what is left lies between the common start and the common end.
+    middle = let(let(texts, _past_common_start), _past_common_start)
     # The characters are split once per pair: inside the function they are values, not expressions.
-    return let(F.struct(F.split(F.when(longer, F.col(x)).otherwise(F.col(y)), "").alias("long"),
-                         F.split(F.when(longer, F.col(y)).otherwise(F.col(x)), "").alias("short")),
-                lambda chars: _distance(chars.long, chars.short))
+    return let(let(middle, lambda t: F.struct(F.split(t.long, "").alias("long"), F.split(t.short, "").alias("short"))),
+               lambda chars: _distance(chars.long, chars.short))
 
 
 def _distance(long: Column, short: Column) -> Column:
@@ -138,9 +164,9 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line")).select(
         "doc", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line <> ''")
     lines = cut(rows.groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
-                .withColumn("n", F.monotonically_increasing_id()))
-    measured = (lines.select("n", "line", F.length("line").alias("chars")).where(F.col("chars") >= LEAST_CHARS)
-                .withColumn("letters", _letter_counts()))
+                .withColumn("n", F.monotonically_increasing_id()).withColumn("chars", F.length("line"))
+                .withColumn("letters", F.when(F.col("chars") >= LEAST_CHARS, _letter_counts())))
+    measured = lines.where(F.col("chars") >= LEAST_CHARS)
     index = measured.select(F.col("n").alias("a"), F.col("letters").alias("letters_a"), F.explode(_indexed()).alias("key"))
     probes = measured.select(F.col("n").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probes()).alias("key"))
     pairs = cut(index.join(probes, "key").where((F.col("a") != F.col("b")) & _alike("letters_a", "letters_b"))
@@ -150,7 +176,9 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         met = F.broadcast(met)
     texts = cut(lines.select("n", "line").join(met, "n", "left_semi"))
 
-    links = cut(pairs.join(texts.select(F.col("n").alias("a"), F.col("line").alias("x")), "a")
+    # Comparing costs far more than moving a pair, so even a small table of pairs is spread over the tasks.
+    spread = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    links = cut(spread.join(texts.select(F.col("n").alias("a"), F.col("line").alias("x")), "a")
                 .join(texts.select(F.col("n").alias("b"), F.col("line").alias("y")), "b")
                 .where(banded_distance("x", "y") <= EDITS).select("a", "b"))
     counts = (links.select("a").unionByName(links.select(F.col("b").alias("a")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlane.functions.lineage import cut
 from marketlane.llm.decontamination import find_leaks
 from marketlane.llm.language import identify_languages
-from marketlane.llm.mixing import TARGETS, label_domains, mixing_rates, sampled
+from marketlane.llm.mixing import TARGETS, UNWANTED, label_domains, mixing_rates, sampled
 from marketlane.llm.near_duplicates import near_duplicates
 from marketlane.llm.token_store import tokenize_table
 from marketlane.sources.tables import table_path
@@ -41,9 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out toxic and low-quality documents to their wanted share of all tokens."""
+    """Thin out toxic and low-quality documents where they exceed their share of all tokens."""
     labels = label_domains(spark.read.parquet(table_path(sf_dir, "labels")))
-    return sampled(docs, cut(mixing_rates(docs, labels, TARGETS)))
+    return sampled(docs, cut(mixing_rates(docs, labels, TARGETS, limits=UNWANTED)))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A classifier learned from a table of labelled documents gives every document a
 probability per domain: no text has to belong to one domain alone.  Its tokens
 count towards each domain by that probability.  The rates start at one and move
 by projected gradient steps until the expected token totals match the targets
-in the least-squares sense, never below zero.
+in the least-squares sense, never below zero.  The targets are scaled so that
+the domain with the largest one loses no documents, however scarce the others are.
 
 A step depends on a document only through its probabilities, so the rates are
 never stored: each round folds the few numbers of all earlier steps over the
@@ -13,6 +14,8 @@ scored documents and returns one sum per domain.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -29,11 +32,13 @@ TRAINING_ROWS = 20_000
 FEATURES = 1 << 15
 #: The fit ends when no total is further from its target than this share of all tokens, or at a standstill.
 TOLERANCE = 1e-3
-#: How far the totals exceed what the scarcest domain holds, so that its documents all get a rate of one or more.
+#: How far the totals exceed what the main domain holds, so that its documents all get a rate of one or more.
 HEADROOM = 1.03
 
 #: Domains of the ``labels`` table and their wanted shares of all tokens.
 TARGETS = {"clean": 0.95, "low_quality": 0.045, "toxic": 0.005}
+#: Domains of which a corpus may hold less than their share.
+UNWANTED = ("low_quality", "toxic")
 
 
 def _read(text: Column) -> Column:
@@ -54,13 +59,29 @@ def _step_rate(steps: list[np.ndarray], size: int) -> Column:
         F.lit(0.0), rate - sum((F.get(g, F.lit(k)) * F.get("p", F.lit(k)) for k in range(size)), F.lit(0.0))))
 
 
+def _wanted_totals(totals: np.ndarray, shares: np.ndarray, limited: np.ndarray) -> np.ndarray:
+    """Tokens per domain at which the one with the largest share keeps all it holds.
+
+    Of equal shares the fullest counts.  A limited domain that holds less than
+    its share of the result keeps all it holds as well.
+    """
+    main = np.arange(len(shares)) == max(range(len(shares)), key=lambda k: (shares[k], totals[k]))
+    held, whole = HEADROOM * totals, main
+    # A domain found short lowers the sum of all, which can only end another's shortage: one round each is enough.
+    for _ in shares:
+        whole = main | limited & (held < shares * held[whole].sum() / shares[whole].sum())
+    return np.where(whole, held, shares * held[whole].sum() / shares[whole].sum())
+
+
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
-                 text_col: str = "text", domain_col: str = "domain") -> DataFrame:
+                 text_col: str = "text", domain_col: str = "domain", limits: Collection[str] = ()) -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``domains`` (a probability for each) and ``rate``.
 
     ``labels`` has the ids of some documents and their domain.  ``targets`` are
     shares of all tokens; a domain without one gets nothing, and one that no
-    label names is left out.  Tokens are runs of letters.
+    label names is left out.  Tokens are runs of letters.  The domain with the
+    largest target keeps all its documents; a scarce one gets rates above one,
+    unless it is among ``limits``: then its target is the most it may have.
 
     Null and empty texts hold no tokens but are rated like any other.  Labels
     without a domain or a document teach nothing; an id with several labels
@@ -98,7 +119,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     steps: list[np.ndarray] = []
     if totals.sum() and wanted.any():
         wanted /= wanted.sum()
-        goal = wanted * HEADROOM * min(t / w for t, w in zip(totals, wanted) if w)
+        goal = _wanted_totals(totals, wanted, np.array([name in limits for name in names]))
         # Errors are measured by the inverse of what one unit of each rate can move, so domains of any size
         # converge alike and the longest safe step is one.
         gram = np.array(first[k:]).reshape(k, k)

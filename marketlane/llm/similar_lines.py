@@ -151,6 +151,11 @@ def _distance(long: Column, short: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(short) - 1), start, step, lambda s: s.d)
 
 
+def _exploded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line")).select(
+        "doc", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line <> ''")
+
+
 def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per distinct line: ``line``, ``copies``, ``first_doc``, ``links`` and ``class_line``.
 
@@ -161,9 +166,7 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     reachable over links, which a deduplicated corpus would keep.  Null and
     empty texts have no lines.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line")).select(
-        "doc", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line <> ''")
-    lines = cut(rows.groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
+    lines = cut(_exploded(docs, id_col, text_col).groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
                 .withColumn("n", F.monotonically_increasing_id()).withColumn("chars", F.length("line"))
                 .withColumn("letters", F.when(F.col("chars") >= LEAST_CHARS, _letter_counts())))
     measured = lines.where(F.col("chars") >= LEAST_CHARS)
@@ -191,6 +194,20 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.coalesce("class_line", "line").alias("class_line"))
 
 
+def line_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document and distinct line: its id, the columns of ``similar_lines`` and ``kept``.
+
+    Of each class one copy is kept: ``class_line`` in the document with the
+    smallest id.  Documents without an id count as one.
+    """
+    # Two hashes stand for the line, so its text moves once and not with every document.
+    marks = [F.xxhash64("line").alias("mark"), F.xxhash64(F.lit(1), "line").alias("mark2")]
+    held = _exploded(docs, id_col, text_col).select("doc", *marks).distinct()
+    kept = (F.col("line") == F.col("class_line")) & F.col("doc").eqNullSafe(F.col("first_doc"))
+    return held.join(similar_lines(docs, id_col, text_col).select("*", *marks), ["mark", "mark2"]).select(
+        F.col("doc").alias(id_col), "line", "copies", "first_doc", "links", "class_line", kept.alias("kept"))
+
+
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Similar lines of every document of the ``documents`` table."""
-    return similar_lines(spark.read.parquet(table_path(root, "documents")))
+    """Similar lines of the ``documents`` table and the documents that hold them."""
+    return line_members(spark.read.parquet(table_path(root, "documents")))

@@ -2,7 +2,7 @@
 
 import random
 
-from marketlane.llm.similar_lines import similar_lines
+from marketlane.llm.similar_lines import line_members, similar_lines
 
 
 def distance(a, b):
@@ -53,3 +53,13 @@ def test_odd_rows(spark):
     assert got[line] == (3, 4, 1) and got[line + "!"] == (1, None, 1)
     assert got["short"] == (1, 5, 0) and got["shorts"] == (1, 6, 0) and len(got) == 5
     assert run(spark, []) == []
+
+
+def test_every_document_of_a_line_is_named(spark):
+    line = "this line stands in more than one document"
+    docs = [(3, f"{line}\nonly here, in the third of all documents"), (1, f"{line}!\n{line}!"), (2, f" {line}"), (2, line), (None, line)]
+    rows = line_members(spark.createDataFrame([(*r, 0) for r in docs], "doc_id long, text string, links int")).collect()
+    held = {(r.doc_id, r.line): (r.class_line, r.kept) for r in rows}
+    assert len(rows) == len(held) and held == {
+        (1, line + "!"): (line, False), (2, line): (line, True), (3, line): (line, False), (None, line): (line, False),
+        (3, "only here, in the third of all documents"): ("only here, in the third of all documents", True)}

@@ -1,8 +1,8 @@
 """Lines that repeat across documents up to two edits, by a segment join.
 
-A line is cut into three segments.  Two edits leave at least one of them whole,
-so a similar line holds it too, at a place that the two lengths limit to a few
-positions.  Every distinct line is indexed by its segments and probes the index
+A line is cut into one segment more than the edits allowed.  They leave at least
+one segment whole, so a similar line holds it too, at a place that the two
+lengths limit to a few positions.  Every distinct line is indexed by its segments and probes the index
 of each length it can match.  Pairs that meet are verified by a banded edit
 distance that keeps a column of the band in the bits of one number.
 
@@ -21,19 +21,22 @@ from marketlane.llm.expressions import let
 from marketlane.sources.tables import table_path
 
 EDITS = 2
-#: Shorter lines are similar to nothing but their copies: two edits change too much of them.
-LEAST_CHARS = 30
+#: Characters of a line per edit allowed, up to EDITS: two edits make another word of a short one.
+CHARS_PER_EDIT = 5
 #: Lines with a possible partner are picked by a broadcast up to so many, by a shuffled join beyond.
 BROADCAST_ROWS = 2_000_000
 
-_SEGMENTS = EDITS + 1
 
+def _allowed(chars: Column) -> Column:
+    """Edits between similar lines of which the shorter one has so many characters."""
+    return F.least(F.lit(EDITS), F.floor(chars / CHARS_PER_EDIT).cast("int"))
 
-def _segment(chars: Column, i: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of a line with so many characters; the last ones are longer."""
-    size, longer = F.floor(chars / _SEGMENTS), chars % _SEGMENTS
-    extra = F.greatest(F.lit(0), F.lit(i - _SEGMENTS) + longer)
-    return size * i + extra, size + (F.lit(i) >= F.lit(_SEGMENTS) - longer).cast("int")
+
+def _segment(chars: Column, i: int, count: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of segment ``i`` of ``count``; the last ones are longer."""
+    size, longer = F.floor(chars / count), chars % count
+    extra = F.greatest(F.lit(0), F.lit(i - count) + longer)
+    return size * i + extra, size + (F.lit(i) >= F.lit(count) - longer).cast("int")
 
 
 def _key(i: int, chars: Column, start: Column, length: Column) -> Column:
@@ -41,21 +44,25 @@ def _key(i: int, chars: Column, start: Column, length: Column) -> Column:
 
 
 def _indexed() -> Column:
-    return F.array(*(_key(i, F.col("chars"), *_segment(F.col("chars"), i)) for i in range(_SEGMENTS)))
+    chars = F.col("chars")
+    return F.array_compact(F.array(*(
+        F.when(_allowed(chars) == edits, _key(i, chars, *_segment(chars, i, edits + 1)))
+        for edits in range(1, EDITS + 1) for i in range(edits + 1))))
 
 
 def _probes() -> Column:
     """Keys at which a line of the same or a smaller length may be indexed."""
     keys = []
-    for shorter in range(EDITS + 1):
+    for edits, shorter in ((e, s) for e in range(1, EDITS + 1) for s in range(e + 1)):
         chars = F.col("chars") - shorter
-        for i in range(_SEGMENTS):
-            start, length = _segment(chars, i)
-            # At most i edits stand before the segment and EDITS - i after it.
-            low, high = max(-i, shorter - (EDITS - i)), min(i, shorter + EDITS - i)
+        for i in range(edits + 1):
+            start, length = _segment(chars, i, edits + 1)
+            # At most i edits stand before the segment and edits - i after it.
+            low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
             for shift in range(low, high + 1):
                 at = start + shift
-                keys.append(F.when((at >= 0) & (at + length <= F.col("chars")), _key(i, chars, at, length)))
+                fits = (_allowed(chars) == edits) & (at >= 0) & (at + length <= F.col("chars"))
+                keys.append(F.when(fits, _key(i, chars, at, length)))
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
@@ -75,9 +82,9 @@ def _letter_counts() -> Column:
     return F.aggregate(F.split("line", ""), F.lit(0).cast("long"), add)
 
 
-def _alike(a: str, b: str) -> Column:
+def _alike(a: str, b: str, edits: str) -> Column:
     """Whether letter counts allow the edits: each edit changes two counts at most by one."""
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 2 * EDITS
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= F.col(edits) * 2
 
 
 def _past_common_start(pair: Column) -> Column:
@@ -162,17 +169,19 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Lines are cut at line feeds and trimmed of spaces, tabs and returns; empty
     ones are left out.  ``copies`` counts a line's appearances and ``first_doc``
     is the smallest id that holds it (null if none has an id).  ``links`` counts
-    the other lines within two edits, and ``class_line`` is the smallest line
+    the other lines within two edits: one if the shorter line has fewer than ten
+    characters, none if fewer than five.  ``class_line`` is the smallest line
     reachable over links, which a deduplicated corpus would keep.  Null and
     empty texts have no lines.  Other columns are ignored.
     """
     lines = cut(_exploded(docs, id_col, text_col).groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
                 .withColumn("n", F.monotonically_increasing_id()).withColumn("chars", F.length("line"))
-                .withColumn("letters", F.when(F.col("chars") >= LEAST_CHARS, _letter_counts())))
-    measured = lines.where(F.col("chars") >= LEAST_CHARS)
-    index = measured.select(F.col("n").alias("a"), F.col("letters").alias("letters_a"), F.explode(_indexed()).alias("key"))
+                .withColumn("letters", F.when(F.col("chars") >= CHARS_PER_EDIT, _letter_counts())))
+    measured = lines.where(F.col("chars") >= CHARS_PER_EDIT)
+    index = measured.select(F.col("n").alias("a"), F.col("letters").alias("letters_a"), _allowed(F.col("chars")).alias("edits"),
+                            F.explode(_indexed()).alias("key"))
     probes = measured.select(F.col("n").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probes()).alias("key"))
-    pairs = cut(index.join(probes, "key").where((F.col("a") != F.col("b")) & _alike("letters_a", "letters_b"))
+    pairs = cut(index.join(probes, "key").where((F.col("a") != F.col("b")) & _alike("letters_a", "letters_b", "edits"))
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     met = cut(pairs.select(F.col("a").alias("n")).unionByName(pairs.select(F.col("b").alias("n"))).distinct())
     if met.count() <= BROADCAST_ROWS:
@@ -183,7 +192,7 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spread = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     links = cut(spread.join(texts.select(F.col("n").alias("a"), F.col("line").alias("x")), "a")
                 .join(texts.select(F.col("n").alias("b"), F.col("line").alias("y")), "b")
-                .where(banded_distance("x", "y") <= EDITS).select("a", "b"))
+                .where(banded_distance("x", "y") <= _allowed(F.least(F.length("x"), F.length("y")))).select("a", "b"))
     counts = (links.select("a").unionByName(links.select(F.col("b").alias("a")))
               .groupBy("a").agg(F.count(F.lit(1)).alias("links")).withColumnRenamed("a", "n"))
     members = cut(connected_components(links).withColumnRenamed("node", "n").join(lines.select("n", "line"), "n"))

@@ -23,18 +23,18 @@ def test_matches_all_pairs(spark):
     """Made-up lines with zero to four random edits each."""
     rng = random.Random(6)
     lines = []
-    for _ in range(25):
-        base = "".join(rng.choice("abcdeé ") for _ in range(rng.randrange(28, 60))).strip()
+    for _ in range(50):
+        base = "".join(rng.choice("abcdeé ") for _ in range(rng.choice([rng.randrange(3, 14), rng.randrange(14, 60)]))).strip() or "a"
         for _ in range(8):
             line = list(base)
             for _ in range(rng.randrange(5)):
-                k = rng.randrange(len(line))
+                k = rng.randrange(len(line) + 1)
                 line[k:k + rng.randrange(2)] = rng.choice(["", "x", "e"])
             lines.append("".join(line).strip(" "))
     lines = [x for x in lines if x]
     got = {r.line: r for r in run(spark, [(i, "\n".join(lines[i:i + 4])) for i in range(0, len(lines), 4)])}
     distinct = sorted(set(lines))
-    near = {a: {b for b in distinct if a != b and min(len(a), len(b)) >= 30 and distance(a, b) <= 2} for a in distinct}
+    near = {a: {b for b in distinct if a != b and distance(a, b) <= min(2, len(a) // 5, len(b) // 5)} for a in distinct}
     assert got.keys() == near.keys() and sum(map(len, near.values())) > 200
     for a in distinct:
         reached, new = {a}, {a}
@@ -51,7 +51,7 @@ def test_odd_rows(spark):
             (7, long), (8, long + "s")]
     got = {r.line[:40]: (r.copies, r.first_doc, r.links) for r in run(spark, rows)}
     assert got[line] == (3, 4, 1) and got[line + "!"] == (1, None, 1)
-    assert got["short"] == (1, 5, 0) and got["shorts"] == (1, 6, 0) and len(got) == 5
+    assert got["short"] == (1, 5, 1) and got["shorts"] == (1, 6, 1) and len(got) == 5
     assert run(spark, []) == []
 
 
@@ -63,3 +63,9 @@ def test_every_document_of_a_line_is_named(spark):
     assert len(rows) == len(held) and held == {
         (1, line + "!"): (line, False), (2, line): (line, True), (3, line): (line, False), (None, line): (line, False),
         (3, "only here, in the third of all documents"): ("only here, in the third of all documents", True)}
+
+
+def test_short_lines_are_compared(spark):
+    rows = [(1, "Copyright 2021 Example Ltd\nPage 1\nyes"), (2, "Copyright 2022 Example Ltd\nPage 2\nyet")]
+    assert {r.line: r.links for r in run(spark, rows)} == {
+        "Copyright 2021 Example Ltd": 1, "Copyright 2022 Example Ltd": 1, "Page 1": 1, "Page 2": 1, "yes": 0, "yet": 0}

@@ -2,8 +2,8 @@
 
 The evidence is combined as a Bayesian posterior over the languages:
 
-* Text: letter trigram likelihoods, learned from a bounded sample of documents
-  that declare a language.
+* Text: letter trigram likelihoods, learned from a bounded sample of the
+  documents that declare each language.
 * Declared language: how often texts of each language come with each
   declaration, counted over all documents.  A declaration that is often wrong
   therefore weighs little.
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from marketlane.functions.lineage import cut
 from marketlane.sources.tables import table_path
 
-#: Documents that the trigram counts are learned from, at most about this many.
-TRAINING_ROWS = 20_000
-#: Declared languages with fewer training documents are not learned.
+#: Documents that the trigram counts of each language are learned from, at most about this many.
+ROWS_PER_LANGUAGE = 5_000
+#: Languages that fewer documents declare are not learned.
 LEAST_ROWS = 5
 #: Weight of a trigram's log-likelihood; neighbouring trigrams are not independent.
 TEXT_WEIGHT = 0.2
@@ -75,14 +75,13 @@ def _language_tag(declared: Column) -> Column:
 def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log-likelihoods (trigrams x languages) from columns ``declared`` and ``body``."""
     known = docs.where(F.col("declared").isNotNull())
-    share = TRAINING_ROWS / max(1, known.count())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("row", F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = known.groupBy("declared").count().where(F.col("count") >= LEAST_ROWS).orderBy("declared").collect()
     names = [r.declared for r in rows]
     counts = np.full((_BUCKETS, len(names)), 0.5)
     if names:
-        sums = (known.where(F.col("declared").isin(names)).select("declared", "body")
+        shares = F.create_map(*(F.lit(x) for r in rows for x in (r.declared, ROWS_PER_LANGUAGE / r["count"])))
+        draw = F.pmod(F.xxhash64("row", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        sums = (known.where(draw < shares[F.col("declared")]).select("declared", "body")
                 .mapInPandas(_count, "language string, trigram int, n long")
                 .groupBy("language", "trigram").agg(F.sum("n").alias("n")).toPandas())
         counts[sums.trigram, sums.language.map({x: i for i, x in enumerate(names)})] += sums.n

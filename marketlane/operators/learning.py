@@ -3,10 +3,11 @@
 Category suggestion scores a category for a product name by blending the
 category's popularity with per-token evidence ``P(category | token)``
 (add-alpha smoothed towards popularity).  Tokens on more than ``max_df`` of
-the training products carry little signal and are skipped, which keeps the
-token-category table sparse.  Because a category without token evidence
-scores in proportion to its popularity, the exact top three are among the
-categories with evidence plus the three most popular ones.  The blend weight
+the training products meet most categories, so their evidence is summed once
+per distinct set of such tokens instead of per product.  Of a set's categories
+only those can reach a top three that fewer than three others exceed in both
+popularity and evidence.  The exact top three are among these, the categories
+with evidence from rarer tokens and the three most popular ones.  The blend weight
 is chosen on a validation slice of the training products; weight 0 is pure
 popularity, so validation never prefers a model worse than that baseline.
 
@@ -36,25 +37,53 @@ def _train_stats(train_tokens: DataFrame, train_links: DataFrame, n_train: int,
     prior = train_links.groupBy("category_id").agg(F.countDistinct("product_id").alias("n_c")) \
         .withColumn("p_c", F.col("n_c") / F.lit(float(n_train)))
     df = train_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
-    useful = df.where((F.col("n_t") >= 2) & (F.col("n_t") <= F.lit(max_df * n_train)))
-    tc = train_tokens.join(useful, "token").join(train_links, "product_id") \
-        .groupBy("token", "category_id").agg(F.count(F.lit(1)).alias("n_tc"), F.first("n_t").alias("n_t"))
-    return prior, useful, tc
+    is_frequent = F.col("n_t") > F.lit(max_df * n_train)
+    # A product has few tokens, so few can be on such a share of all products.
+    frequent = {r.token: r.n_t for r in df.where(is_frequent).collect()}
+    tc = train_tokens.join(train_links, "product_id").groupBy("token", "category_id").agg(F.count(F.lit(1)).alias("n_tc")) \
+        .join(df, "token").select("token", "category_id", (F.col("n_tc") / (F.col("n_t") + F.lit(ALPHA))).alias("e"))
+    return prior, df.where(~is_frequent), frequent, tc
 
 
-def _candidates(targets: DataFrame, prior: DataFrame, useful: DataFrame, tc: DataFrame) -> DataFrame:
+def _contenders(by_set: DataFrame, prior: DataFrame) -> DataFrame:
+    """(common, category_id): categories that fewer than three others exceed in popularity and evidence."""
+    ranked = by_set.join(prior, "category_id").groupBy("common").agg(F.array_sort(F.collect_list(F.struct(
+        (-F.col("p_c")).alias("p"), (-F.col("e_set")).alias("e"), F.col("category_id").cast("long").alias("id")))).alias("all"))
+    start = F.struct(F.expr("cast(array() as array<double>)").alias("best"), F.expr("cast(array() as array<bigint>)").alias("ids"))
+
+    def step(s, x):
+        stays = (F.size(s.best) < 3) | (x.e < F.get(s.best, F.lit(2)))
+        return F.struct(F.slice(F.array_sort(F.concat(s.best, F.array(x.e))), 1, 3).alias("best"),
+                        F.when(stays, F.concat(s.ids, F.array(x.id))).otherwise(s.ids).alias("ids"))
+
+    return ranked.select("common", F.explode(F.aggregate("all", start, step, lambda s: s.ids)).alias("category_id"))
+
+
+def _candidates(targets: DataFrame, prior: DataFrame, rarer: DataFrame, frequent: dict[str, int], tc: DataFrame) -> DataFrame:
     """(product_id, category_id, p_c, e, k, smooth): every category that can reach a top three."""
-    toks = targets.select("product_id", F.explode("tokens").alias("token")).join(useful.select("token", "n_t"), "token")
+    often = F.array(*map(F.lit, sorted(frequent))).cast("array<string>")
+    items = targets.select("product_id", F.array_sort(F.array_intersect("tokens", often)).alias("common"),
+                           F.array_except("tokens", often).alias("others"))
+    toks = items.select("product_id", F.explode("others").alias("token")).join(rarer, "token")
     n_tok = toks.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("k"), F.sum(F.lit(ALPHA) / (F.col("n_t") + F.lit(ALPHA))).alias("smooth"))
+        F.count(F.lit(1)).alias("k_rare"), F.sum(F.lit(ALPHA) / (F.col("n_t") + F.lit(ALPHA))).alias("smooth_rare"))
     # Sparse evidence: sum over the product's tokens of n_tc / (n_t + alpha).
-    ev = toks.join(tc.select("token", "category_id", "n_tc"), "token") \
-        .groupBy("product_id", "category_id").agg(F.sum(F.col("n_tc") / (F.col("n_t") + F.lit(ALPHA))).alias("e"))
+    ev = toks.join(tc, "token").groupBy("product_id", "category_id").agg(F.sum("e").alias("e_rare"))
+    by_set = items.select("common").distinct().select("common", F.explode("common").alias("token")) \
+        .join(tc.where(F.col("token").isin(list(frequent))), "token") \
+        .groupBy("common", "category_id").agg(F.sum("e").alias("e_set"))
     top_ids = [r.category_id for r in prior.orderBy(F.col("p_c").desc(), F.col("category_id")).limit(3).collect()]
     fallback = targets.select("product_id", F.explode(F.array(*[F.lit(c) for c in top_ids])).alias("category_id"))
-    cands = ev.select("product_id", "category_id").unionByName(fallback).distinct()
-    return cands.join(prior.select("category_id", "p_c"), "category_id") \
-        .join(ev, ["product_id", "category_id"], "left").join(n_tok, "product_id", "left")
+    likely = items.select("product_id", "common").join(_contenders(by_set, prior), "common").select("product_id", "category_id")
+    cands = ev.select("product_id", "category_id").unionByName(likely).unionByName(fallback).distinct()
+    smooth = sum((F.when(F.array_contains("common", t), ALPHA / (n + ALPHA)).otherwise(0.0) for t, n in sorted(frequent.items())),
+                 F.coalesce("smooth_rare", F.lit(0.0)))
+    known = items.join(n_tok, "product_id", "left").select(
+        "product_id", "common", (F.coalesce("k_rare", F.lit(0)) + F.size("common")).alias("k"), smooth.alias("smooth"))
+    return cands.join(prior.select("category_id", "p_c"), "category_id").join(known, "product_id") \
+        .join(ev, ["product_id", "category_id"], "left").join(by_set, ["common", "category_id"], "left") \
+        .select("product_id", "category_id", "p_c", "k", "smooth",
+                (F.coalesce("e_rare", F.lit(0.0)) + F.coalesce("e_set", F.lit(0.0))).alias("e"))
 
 
 def _top3(cands: DataFrame, weights) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlane.operators import graph, reports
+from marketlane.operators import graph, learning, reports
 from marketlane.plans import jobs
 from marketlane.sources.tables import read_table
 
@@ -248,6 +248,32 @@ def test_connected_wallet_groups(spark):
     assert got == [("a@x.test", "a@x.test", 3, 2), ("b@x.test", "a@x.test", 3, 2), ("c@x.test", "a@x.test", 3, 2)]
 
 
+def test_category_suggestion_uses_every_token(spark):
+    """Made-up names of frequent and of single tokens, against the scores of all categories."""
+    import random
+
+    rng = random.Random(8)
+    words = ["red", "blue", "green", "wood", "steel", "glass", "small", "large"]
+    names = {i: set(rng.sample(words, rng.randrange(1, 4))) | ({f"model{i // 2}"} if i % 5 < 2 else set()) for i in range(400)}
+    links = {(i, rng.randrange(12)) for i in names} | {(i, words.index(w)) for i, n in names.items() for w in n if w in words}
+    got = learning.category_suggestion(
+        spark.createDataFrame([(i, " ".join(sorted(n))) for i, n in names.items()], "product_id long, name string"),
+        spark.createDataFrame(sorted(links), "product_id long, category_id long")).collect()
+    train = [i for i in names if i % 10]
+    having = {t: [i for i in train if t in names[i]] for t in set().union(*names.values())}
+    popular = {c: sum((i, c) in links for i in train) / len(train) for c in range(12)}
+    evidence = {(t, c): (sum((i, c) in links for i in ids) + learning.ALPHA * popular[c]) / (len(ids) + learning.ALPHA)
+                for t, ids in having.items() if ids for c in popular}
+
+    def best(i, w):
+        known = [t for t in names[i] if having[t]]
+        scores = {c: (1 - w) * p + w * sum(evidence[t, c] for t in known) / len(known) for c, p in popular.items()}
+        return sorted((min(x, 1.0) for x in scores.values()), reverse=True)[:3]
+
+    found = {i: [r.score for r in sorted(got, key=lambda r: r["rank"]) if r.product_id == i] for i in names if i % 10 == 0}
+    assert any(all(found[i] == pytest.approx(best(i, w)) for i in found) for w in learning.WEIGHTS if w)
+
+
 def test_category_suggestion_beats_popularity(spark):
     root = data_root("sf0.01")
     got = jobs.category_suggestion(spark, root).toPandas()

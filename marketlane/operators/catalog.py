@@ -10,11 +10,7 @@ reproduced without a serial loop over uploads:
 * An upload that fails on its own ("unclean") is rejected whatever happened
   before it.  A clean upload is rejected exactly when an earlier accepted
   upload added one of its names.  Which clean uploads are accepted is a greedy
-  choice in order over uploads sharing names; it is solved by rounds in which
-  every upload that is the earliest surviving claimant of all its shared names
-  is accepted and the later claimants of those names are rejected.  Each round
-  accepts at least the earliest undecided upload; rounds only touch the names
-  that several clean uploads share.
+  choice in order over the uploads that share names, solved in a few rounds.
 """
 
 from __future__ import annotations
@@ -108,29 +104,49 @@ def _accepted_clean(claims: DataFrame) -> DataFrame:
 
     ``claims``: (upload_id, ord, name_key) for names shared by 2+ clean
     uploads.  Returns (upload_id, accepted) for every upload in ``claims``.
+
+    Each round accepts the uploads that are first in line for all their names and
+    rejects the others in those lines.  An upload with one undecided rival before
+    it has the opposite fate of that rival, and follows whatever the rival follows,
+    so the distance it looks ahead doubles each round: a chain of n uploads, each
+    sharing a name with the next, takes about log2(n) rounds.
     """
-    status = claims.select("upload_id", "ord").distinct().withColumn("state", F.lit("undecided"))
-    status = cut(status)
-    while True:
-        live = claims.join(status.where(F.col("state") != "rejected").select("upload_id", "state"), "upload_id")
-        earliest = live.groupBy("name_key").agg(F.min_by("upload_id", "ord").alias("head"))
-        heads = live.join(earliest, "name_key").groupBy("upload_id") \
-            .agg(F.bool_and(F.col("head") == F.col("upload_id")).alias("is_head"))
-        newly = heads.where("is_head").select("upload_id")
-        # Names held by accepted uploads (old and new) reject later claimants.
-        holders = status.where(F.col("state") == "accepted").select("upload_id").unionByName(newly).distinct()
-        held = claims.join(holders, "upload_id").select("name_key", F.col("ord").alias("held_ord"))
-        losers = claims.join(held, "name_key").where(F.col("ord") > F.col("held_ord")).select("upload_id").distinct()
-        nxt = status.join(newly.withColumn("new_acc", F.lit(True)), "upload_id", "left") \
-            .join(losers.withColumn("lost", F.lit(True)), "upload_id", "left").select(
-                "upload_id", "ord",
-                F.when(F.col("state") != "undecided", F.col("state"))
-                .when(F.col("new_acc"), F.lit("accepted"))
-                .when(F.col("lost"), F.lit("rejected"))
-                .otherwise(F.lit("undecided")).alias("state"))
-        status = cut(nxt)
-        if status.where(F.col("state") == "undecided").isEmpty():
-            return status.select("upload_id", (F.col("state") == "accepted").alias("accepted"))
+    c = F.col
+    status = cut(claims.select("upload_id", "ord").distinct().select(
+        "upload_id", "ord", F.lit(None).cast("boolean").alias("accepted"),
+        F.lit(None).cast("string").alias("follows"), F.lit(False).alias("opposite")))
+    while not status.where("accepted is null").isEmpty():
+        live = cut(claims.join(status.where("accepted is null").select("upload_id"), "upload_id", "left_semi"))
+        first = live.groupBy("name_key").agg(F.min("ord").alias("first"))
+        lines = live.join(first, "name_key")
+        second = lines.where(c("ord") > c("first")).groupBy("name_key").agg(F.min("ord").alias("second"))
+        rivals = lines.join(second, "name_key", "left").withColumn(
+            "rival", F.when(c("ord") > c("first"), c("first.upload_id"))).groupBy("upload_id").agg(
+                F.min("rival").alias("rival"), F.max("rival").alias("other"),
+                F.bool_or(F.coalesce(c("ord") > c("second"), F.lit(False))).alias("many"))
+        target = status.select(c("upload_id").alias("follows"), c("accepted").alias("t_accepted"),
+                               c("follows").alias("t_follows"), c("opposite").alias("t_opposite"))
+        known = status.join(rivals, "upload_id", "left").join(target, "follows", "left").select(
+            "upload_id", "ord",
+            F.coalesce(c("accepted"), c("t_accepted") != c("opposite"),
+                       F.when(c("many") == F.lit(False), F.when(c("rival").isNull(), True))).alias("accepted"),
+            F.coalesce("t_follows", "follows", F.when(~c("many") & (c("rival") == c("other")), c("rival"))).alias("follows"),
+            F.when(c("t_follows").isNotNull(), c("opposite") != c("t_opposite"))
+            .when(c("follows").isNotNull(), c("opposite")).otherwise(c("rival").isNotNull()).alias("opposite"))
+        known = cut(known)
+        held = live.join(known.where("accepted").select("upload_id"), "upload_id", "left_semi") \
+            .select("name_key", c("upload_id").alias("holder"))
+        lost = live.join(held, "name_key").where(c("upload_id") != c("holder")).select("upload_id").distinct() \
+            .withColumn("lost", F.lit(True))
+        status = cut(known.join(lost, "upload_id", "left").select(
+            "upload_id", "ord", F.coalesce("accepted", ~c("lost")).alias("accepted"), "follows", "opposite"))
+    return status.select("upload_id", "accepted")
+
+
+def _next_id(name: str, *tables: DataFrame) -> Column:
+    """A number above every ``name`` in the tables."""
+    highest = [t.agg(F.coalesce(F.max(name), F.lit(-1))).scalar() for t in tables]
+    return F.greatest(*highest) + 1
 
 
 def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: DataFrame,
@@ -172,7 +188,7 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
     acc_lines = lines.join(accepted, "upload_id", "left_semi")
     new_products = dense_index(
         acc_lines, ["up_received_at", "upload_id", "line_no"], "product_id",
-        start=products.agg(F.coalesce(F.max("product_id"), F.lit(-1))).scalar() + 1,
+        start=_next_id("product_id", products, product_categories),
     ).select("upload_id", "line_no", "product_id", "name", price_value(F.col("price")).alias("price"))
 
     tokens = acc_lines.select("upload_id", "line_no", "up_received_at",
@@ -184,7 +200,7 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
         F.min(F.struct("up_received_at", "upload_id", "line_no", "pos", "token")).alias("first"))
     new_categories = dense_index(
         fresh, [F.col("first")], "category_id",
-        start=categories.agg(F.coalesce(F.max("category_id"), F.lit(-1))).scalar() + 1,
+        start=_next_id("category_id", categories, product_categories),
     ).select(F.col("first.token").alias("name"), "category_id",
              F.col("first.upload_id").alias("first_upload_id"), F.col("first.line_no").alias("first_line_no"),
              "token_key")

@@ -33,8 +33,8 @@ CELL, MOST_CELLS = 6_400, 4_096
 SAMPLE = 32_768
 FITTING_ROUNDS = 8
 #: A vector visits a cell whose centre is at most this many standard deviations further than its own.  They are those
-#: of the step between two vectors at the least similarity; the link of such a pair is missed in under 1 % of cases.
-BORDER = 2.2
+#: of the step between two vectors at the least similarity; in random directions, fewer than one such pair in a thousand is missed.
+BORDER = 3.6
 #: Vectors of a block, and rows of it that are multiplied at once.
 BLOCK, SLICE = 16_384, 1_024
 

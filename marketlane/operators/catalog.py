@@ -143,7 +143,7 @@ def _accepted_clean(claims: DataFrame) -> DataFrame:
     return status.select("upload_id", "accepted")
 
 
-def _next_id(name: str, *tables: DataFrame) -> Column:
+def next_id(name: str, *tables: DataFrame) -> Column:
     """A number above every ``name`` in the tables."""
     highest = [t.agg(F.coalesce(F.max(name), F.lit(-1))).scalar() for t in tables]
     return F.greatest(*highest) + 1
@@ -188,7 +188,7 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
     acc_lines = lines.join(accepted, "upload_id", "left_semi")
     new_products = dense_index(
         acc_lines, ["up_received_at", "upload_id", "line_no"], "product_id",
-        start=_next_id("product_id", products, product_categories),
+        start=next_id("product_id", products, product_categories),
     ).select("upload_id", "line_no", "product_id", "name", price_value(F.col("price")).alias("price"))
 
     tokens = acc_lines.select("upload_id", "line_no", "up_received_at",
@@ -200,7 +200,7 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
         F.min(F.struct("up_received_at", "upload_id", "line_no", "pos", "token")).alias("first"))
     new_categories = dense_index(
         fresh, [F.col("first")], "category_id",
-        start=_next_id("category_id", categories, product_categories),
+        start=next_id("category_id", categories, product_categories),
     ).select(F.col("first.token").alias("name"), "category_id",
              F.col("first.upload_id").alias("first_upload_id"), F.col("first.line_no").alias("first_line_no"),
              "token_key")
@@ -231,6 +231,23 @@ def judge_uploads(catalog_lines: DataFrame, products: DataFrame, categories: Dat
     )
 
 
+def catalog_rows(products: DataFrame, categories: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Every row of the three catalog tables in one, with the names that its ids stand for."""
+    p = products.select("product_id", F.col("name").alias("product_name"))
+    c = categories.select("category_id", F.col("name").alias("category_name"))
+    none = F.lit(None)
+    columns = ["table", "product_id", "category_id", "product_name", "category_name", "price"]
+    return products.select(
+        F.lit("products").alias("table"), "product_id", none.cast("long").alias("category_id"),
+        F.col("name").alias("product_name"), none.cast("string").alias("category_name"), "price",
+    ).unionByName(categories.select(
+        F.lit("categories").alias("table"), none.cast("long").alias("product_id"), "category_id",
+        none.cast("string").alias("product_name"), F.col("name").alias("category_name"),
+        none.cast("decimal(18,2)").alias("price"),
+    )).unionByName(product_categories.join(p, "product_id", "left").join(c, "category_id", "left").select(
+        F.lit("product_categories").alias("table"), *columns[1:5], none.cast("decimal(18,2)").alias("price")))
+
+
 def resent_uploads(catalog_lines: DataFrame) -> DataFrame:
     """Uploads whose distinct (line_no, raw) content equals an earlier upload's."""
     lines = catalog_lines.select("upload_id", "line_no", "raw", "received_at").dropDuplicates(["upload_id", "line_no", "raw"])

@@ -25,6 +25,9 @@ PRICE_LIMIT = 10 ** 16
 # Wei per currency unit: 0.00062 ether.
 WEI_PER_UNIT = 620000000000000
 
+# Tables that a new order adds rows to.
+ORDER_TABLES = ("shop_orders", "order_lines", "escrow_contracts")
+
 ITEM_TYPE = "array<struct<pos:int,id_kind:string,id:bigint,quantity_kind:string,quantity:bigint>>"
 
 
@@ -97,6 +100,11 @@ class Placement:
     new_escrow: DataFrame   # escrow_contracts rows
 
 
+def next_order_id(*tables: DataFrame) -> Column:
+    """A number above every order id in the tables, orders that are missing included."""
+    return F.greatest(*[t.agg(F.coalesce(F.max("order_id"), F.lit(-1))).scalar() for t in tables], F.lit(-1)) + 1
+
+
 def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: DataFrame,
                  first_order_id: Column | None = None) -> Placement:
     """Judge order requests and price the accepted ones.
@@ -138,8 +146,7 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
         (F.col("total") >= PRICE_LIMIT, "TOTAL", F.lit("Order total is too large.")),
     ])
     j = j.withColumn("message", message).withColumn("accepted", F.col("message").isNull())
-    start = first_order_id if first_order_id is not None else \
-        shop_orders.agg(F.coalesce(F.max("order_id"), F.lit(-1))).scalar() + 1
+    start = first_order_id if first_order_id is not None else next_order_id(shop_orders)
     accepted = dense_index(j.where("accepted"), ["seq"], "order_id", start=start)
     rejected = j.where(~F.col("accepted")).withColumn("order_id", F.lit(None).cast("long"))
     verdicts = accepted.unionByName(rejected).select(
@@ -160,6 +167,17 @@ def place_orders(order_requests: DataFrame, products: DataFrame, shop_orders: Da
     return Placement(verdicts, lines.drop("order_id"), new_orders, new_lines, new_escrow)
 
 
+def orders_with_lines(shop_orders: DataFrame, order_lines: DataFrame, escrow_contracts: DataFrame) -> DataFrame:
+    """Every order with its lines, by product, and its escrow state."""
+    lines = order_lines.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("product_id", "price", "quantity"))).alias("lines"))
+    none = F.array().cast("array<struct<product_id:bigint,price:decimal(18,2),quantity:bigint>>")
+    escrow = escrow_contracts.select("order_id", "stage", "customer_address", "courier_address")
+    return shop_orders.join(lines, "order_id", "left").join(escrow, "order_id", "left").select(
+        "order_id", "created_at", "price", "status", "email", "address", F.coalesce("lines", none).alias("lines"),
+        "stage", "customer_address", "courier_address")
+
+
 def escrow_opening(shop_orders: DataFrame) -> DataFrame:
     return shop_orders.select(
         "order_id", F.lit(0).cast("int").alias("stage"),

@@ -5,10 +5,9 @@ and returns the job's result as a lazy DataFrame.  They are the entry points a
 scheduler or notebook calls; the operators they chain live in
 :mod:`marketlane.operators`.
 
-Jobs that change the shop publish their tables as one version in ``target`` (see
-:mod:`marketlane.sources.snapshot`) and return their result as stored there.
-``new_<table>`` holds rows to append to a table; a table under its own name
-replaces the old one.
+Jobs that change the shop publish the whole tables that they change as one version
+in ``target`` (see :mod:`marketlane.sources.snapshot`), together with their verdicts,
+and return their result as stored there.
 """
 
 from __future__ import annotations
@@ -25,7 +24,9 @@ from marketlane.operators import lifecycle as L
 from marketlane.operators import orders as O
 from marketlane.operators import reports as R
 from marketlane.operators import search as S
-from marketlane.sources.snapshot import publish, read_snapshot
+from marketlane.operators.rollforward import control_totals, escrow_merge, roll_forward
+from marketlane.sources.schemas import LOG_TABLES, STORED_TABLES
+from marketlane.sources.snapshot import latest_version, publish, read_snapshot
 from marketlane.sources.tables import conform, read_table
 
 
@@ -37,11 +38,12 @@ def _work(spark: SparkSession, name: str, root: str) -> str:
     return f"{work_dir(spark, name)}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
 
 
-def _published(spark: SparkSession, root: str, name: str, result: str, tables: dict[str, DataFrame],
-               target: str | None) -> DataFrame:
-    """Publish ``tables`` as one version and return the one called ``result``."""
+def _published(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame],
+               target: str | None) -> dict[str, DataFrame]:
+    """Publish ``tables`` as one version and read them back."""
     target = target or _work(spark, name, root)
-    return read_snapshot(spark, target, result, publish(spark, tables, target))
+    version = publish(spark, tables, target)
+    return {table: read_snapshot(spark, target, table, version) for table in tables}
 
 
 # Reports -------------------------------------------------------------------
@@ -137,13 +139,26 @@ def catalog_import(spark: SparkSession, root: str) -> C.CatalogImport:
     return C.judge_uploads(read_table(spark, root, "catalog_lines"), *_catalog(spark, root))
 
 
-def catalog_upload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Verdict of each upload; publishes the new products, categories and links."""
+def _import_catalog(spark: SparkSession, root: str, target: str | None) -> dict[str, DataFrame]:
     done = catalog_import(spark, root)
-    return _published(spark, root, "catalog_imports", "uploads", {
-        "uploads": done.uploads, "new_products": conform(done.new_products, "products"),
-        "new_categories": conform(done.new_categories, "categories"),
-        "new_product_categories": conform(done.link_rows, "product_categories")}, target)
+    return _published(spark, root, "catalog_imports", {
+        "uploads": done.uploads, "products": done.products, "categories": done.categories,
+        "product_categories": done.product_categories}, target)
+
+
+def catalog_upload(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Verdict of each upload; publishes the grown products, categories and links."""
+    return _import_catalog(spark, root, target)["uploads"]
+
+
+def catalog_upload_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every row of the catalog published by :func:`catalog_upload`; ``is_new`` marks what the import added."""
+    products, categories, links = _catalog(spark, root)
+    out = _import_catalog(spark, root, target)
+    rows = C.catalog_rows(out["products"], out["categories"], out["product_categories"])
+    new_product = F.col("product_id") >= C.next_id("product_id", products, links)
+    new_category = F.col("category_id") >= C.next_id("category_id", categories, links)
+    return rows.withColumn("is_new", F.when(F.col("table") == "categories", new_category).otherwise(new_product))
 
 
 def catalog_new_products(spark: SparkSession, root: str) -> DataFrame:
@@ -169,16 +184,27 @@ def order_request_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_placement_result(spark: SparkSession, root: str) -> O.Placement:
-    return O.place_orders(*_t(spark, root, "order_requests", "products", "shop_orders"))
+    requests, products, *orders = _t(spark, root, "order_requests", "products", *O.ORDER_TABLES)
+    return O.place_orders(requests, products, orders[0], O.next_order_id(*orders))
 
 
-def order_placement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Verdict of each request; publishes the new orders with their lines and escrow rows."""
+def _place_orders(spark: SparkSession, root: str, target: str | None) -> dict[str, DataFrame]:
     placed = order_placement_result(spark, root)
-    return _published(spark, root, "placed_orders", "verdicts", {
-        "verdicts": placed.verdicts, "new_shop_orders": conform(placed.new_orders, "shop_orders"),
-        "new_order_lines": conform(placed.new_lines, "order_lines"),
-        "new_escrow_contracts": conform(placed.new_escrow, "escrow_contracts")}, target)
+    new = dict(zip(O.ORDER_TABLES, (placed.new_orders, placed.new_lines, placed.new_escrow)))
+    grown = {name: read_table(spark, root, name).unionByName(conform(rows, name)) for name, rows in new.items()}
+    return _published(spark, root, "placed_orders", {"verdicts": placed.verdicts} | grown, target)
+
+
+def order_placement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Verdict of each request; publishes the orders, lines and escrow rows with the new ones."""
+    return _place_orders(spark, root, target)["verdicts"]
+
+
+def order_placement_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every order published by :func:`order_placement`, with its lines and escrow state."""
+    out = _place_orders(spark, root, target)
+    first = O.next_order_id(*_t(spark, root, *O.ORDER_TABLES))
+    return O.orders_with_lines(*[out[name] for name in O.ORDER_TABLES]).withColumn("is_new", F.col("order_id") >= first)
 
 
 def order_line_pricing(spark: SparkSession, root: str) -> DataFrame:
@@ -255,10 +281,9 @@ def order_status_merge(spark: SparkSession, root: str, target: str | None = None
     """Orders after all commands; publishes them with the replayed escrow state."""
     state = replay(spark, root).state
     shop_orders, escrow_contracts = _t(spark, root, "shop_orders", "escrow_contracts")
-    escrow = escrow_contracts.alias("e").join(state.alias("s"), "order_id").select(
-        "order_id", "s.stage", "e.customer_address", "s.courier_address", "e.deployed_at")
-    return _published(spark, root, "order_versions", "shop_orders", {
-        "shop_orders": L.order_status_merge(shop_orders, state), "escrow_contracts": escrow}, target)
+    return _published(spark, root, "order_versions", {
+        "shop_orders": L.order_status_merge(shop_orders, state),
+        "escrow_contracts": escrow_merge(escrow_contracts, state)}, target)["shop_orders"]
 
 
 def courier_earnings(spark: SparkSession, root: str) -> DataFrame:
@@ -286,10 +311,11 @@ def payment_shortfalls(spark: SparkSession, root: str) -> DataFrame:
 # Accounts -----------------------------------------------------------------------
 
 def account_registration(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Verdict of each sign-up; publishes the new accounts."""
-    verdicts, added = A.account_registration(*_t(spark, root, "auth_requests", "accounts"))
-    return _published(spark, root, "registrations", "verdicts",
-                      {"verdicts": verdicts, "new_accounts": conform(added, "accounts")}, target)
+    """Verdict of each sign-up; publishes the accounts with the new ones."""
+    requests, accounts = _t(spark, root, "auth_requests", "accounts")
+    verdicts, added = A.account_registration(requests, accounts)
+    grown = accounts.unionByName(conform(added, "accounts"))
+    return _published(spark, root, "registrations", {"verdicts": verdicts, "accounts": grown}, target)["verdicts"]
 
 
 def login_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -299,14 +325,14 @@ def login_audit(spark: SparkSession, root: str) -> DataFrame:
 def account_deletion(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Verdict of each deletion; publishes the accounts that remain."""
     verdicts, remaining = A.account_deletion(*_t(spark, root, "auth_requests", "accounts"))
-    return _published(spark, root, "deletions", "verdicts",
-                      {"verdicts": verdicts, "accounts": conform(remaining, "accounts")}, target)
+    return _published(spark, root, "deletions",
+                      {"verdicts": verdicts, "accounts": conform(remaining, "accounts")}, target)["verdicts"]
 
 
 def account_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Accounts after all sign-ups and deletions, with their origin; publishes them."""
     merged = A.account_merge(*_t(spark, root, "auth_requests", "accounts"))
-    stored = _published(spark, root, "account_versions", "accounts", {"accounts": merged}, target)
+    stored = _published(spark, root, "account_versions", {"accounts": merged}, target)["accounts"]
     return stored.select("email", "forename", "surname", "credential", "role_id", "origin", "registered_seq")
 
 
@@ -376,18 +402,30 @@ def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def shop_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     from marketlane.operators.integrity import shop_integrity_check as check
-    from marketlane.sources.schemas import STORED_TABLES
     return check({n: read_table(spark, root, n) for n in STORED_TABLES})
 
 
 def shop_snapshot_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    from marketlane.sources.schemas import LOG_TABLES, STORED_TABLES
     from marketlane.sources.snapshot import write_snapshot
     names = STORED_TABLES + LOG_TABLES
     return write_snapshot(spark, {n: read_table(spark, root, n) for n in names},
                           target or _work(spark, "snapshots", root))
 
 
+def shop_roll_forward(spark: SparkSession, root: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all logs to the stored tables, publish them as one snapshot and count what changed.
+
+    ``resume`` starts from the newest snapshot in ``target`` instead of the tables in ``root``.
+    """
+    target = target or _work(spark, "roll_forward", root)
+    version = latest_version(spark, target) if resume else None
+    before = {name: conform(read_snapshot(spark, target, name, version), name) if version else read_table(spark, root, name)
+              for name in STORED_TABLES}
+    logs = {name: read_table(spark, root, name) for name in LOG_TABLES if name != "api_calls"}
+    after = _published(spark, root, "roll_forward", roll_forward(before, logs), target)
+    return control_totals(before, after)
+
+
 def incremental_product_statistics(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
     from marketlane.operators.incremental import refresh_product_statistics
     return refresh_product_statistics(spark, *_t(spark, root, "shop_orders", "order_lines", "products"),

@@ -48,3 +48,25 @@ def json_object(*members) -> Column:
 def json_array(rendered: Column) -> Column:
     """``[a, b]`` from an array of already rendered values."""
     return F.concat(F.lit("["), F.array_join(rendered, ", "), F.lit("]"))
+
+
+def _broken(opening: str, parts: list[Column] | Column, closing: str, depth: int) -> Column:
+    """Parts on lines of their own, four spaces deeper than the brackets at ``depth``."""
+    inner, outer = "\n" + " " * 4 * (depth + 1), "\n" + " " * 4 * depth
+    joined = F.array_join(parts, "," + inner) if isinstance(parts, Column) else F.concat_ws("," + inner, *parts)
+    return F.concat(F.lit(opening + inner), joined, F.lit(outer + closing))
+
+
+def indented_object(depth: int, **members: Column) -> Column:
+    """An object of rendered values over several lines, keys in alphabetical order."""
+    return _broken("{", [F.concat(F.lit(f'"{key}": '), members[key]) for key in sorted(members)], "}", depth)
+
+
+def indented_array(depth: int, rendered: Column) -> Column:
+    """An array of rendered values over several lines; ``[]`` if there are none."""
+    return F.when(F.size(rendered) == 0, "[]").otherwise(_broken("[", rendered, "]", depth))
+
+
+def json_price(price: Column) -> Column:
+    """A price with two decimals as a number without trailing zeros, but with one decimal at least."""
+    return F.regexp_replace(price.cast("decimal(18,2)").cast("string"), r"0\z", "")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlane.functions.csvrecord import split_fields
+from marketlane.functions.csvrecord import join_fields, split_fields
 from marketlane.functions.ids import dense_index
 from marketlane.functions.lineage import cut
 from marketlane.functions.rules import first_failure, numbered
@@ -248,6 +248,24 @@ def catalog_rows(products: DataFrame, categories: DataFrame, product_categories:
         F.lit("product_categories").alias("table"), *columns[1:5], none.cast("decimal(18,2)").alias("price")))
 
 
+def catalog_export(catalog: DataFrame) -> DataFrame:
+    """Each product as an upload line, or the problem an import would have with it.
+
+    ``catalog`` is :func:`marketlane.operators.search.product_catalog`'s output.
+    """
+    names = F.col("categories")
+    rows = catalog.withColumn("own", F.when(
+        (F.size(names) == 0) | F.exists(names, lambda c: (c == "") | c.contains("|")), "category")
+        .when(F.col("name") == "", "name")
+        .when(F.array_join(F.array_append(names, F.col("name")), "").rlike("[\\r\\n]"), "line break")
+        .when(F.col("price") <= 0, "price")).withColumn("name_key", F.lower("name"))
+    first = rows.where("own is null").groupBy("name_key").agg(F.min("product_id").alias("first"))
+    problem = F.coalesce("own", F.when(F.col("first") < F.col("product_id"), "repeated name"))
+    return rows.join(first, "name_key", "left").withColumn("problem", problem).select(
+        "product_id", F.when(F.col("problem").isNull(), join_fields(
+            F.array_join("categories", "|"), F.col("name"), F.col("price").cast("string"))).alias("record"), "problem")
+
+
 def resent_uploads(catalog_lines: DataFrame) -> DataFrame:
     """Uploads whose distinct (line_no, raw) content equals an earlier upload's."""
     lines = catalog_lines.select("upload_id", "line_no", "raw", "received_at").dropDuplicates(["upload_id", "line_no", "raw"])

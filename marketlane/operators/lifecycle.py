@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marketlane.functions import jsonkind as K
 from marketlane.functions.lineage import reuse
@@ -203,22 +204,46 @@ def floor_percent(wei: Column, pct: int) -> Column:
     return ((x - F.pmod(x, F.lit(100))) / F.lit(100)).cast("decimal(38,0)")
 
 
-def escrow_settlement(replay: Replay, accounts: DataFrame, owner_pct: int = 80) -> DataFrame:
+def escrow_transfers(replay: Replay, accounts: DataFrame, owner_pct: int = 80) -> DataFrame:
+    """Every payment into escrow and payout from it, with the time of its command."""
     v = replay.verdicts.where(F.col("accepted"))
     pays = v.where(F.col("action") == "pay").select(
-        "seq", F.lit("payment").alias("kind"), "order_id", F.lower(F.col("signer")).alias("payer"),
+        "ts", "seq", F.lit("payment").alias("kind"), "order_id", F.lower(F.col("signer")).alias("payer"),
         F.lit("escrow").alias("payee"), F.col("amount_wei").alias("wei"))
     dels = v.where(F.col("action") == "deliver")
     owner = floor_percent(F.col("amount_wei"), owner_pct)
     shares = dels.select(
-        "seq", "order_id", F.inline(F.array(
+        "ts", "seq", "order_id", F.inline(F.array(
             F.struct(F.lit("owner_share").alias("kind"), owner_wallet(accounts).alias("payee"), owner.alias("wei")),
             F.struct(F.lit("courier_share").alias("kind"), F.lower(F.col("cur_courier")).alias("payee"),
                      (F.col("amount_wei") - owner).cast("decimal(38,0)").alias("wei")))))
-    shares = shares.select("seq", "kind", "order_id", F.lit("escrow").alias("payer"), "payee", "wei")
+    shares = shares.select("ts", "seq", "kind", "order_id", F.lit("escrow").alias("payer"), "payee", "wei")
     return pays.unionByName(shares)
 
 
+def escrow_settlement(replay: Replay, accounts: DataFrame, owner_pct: int = 80) -> DataFrame:
+    return escrow_transfers(replay, accounts, owner_pct).drop("ts")
+
+
+def wallet_statement(transfers: DataFrame) -> DataFrame:
+    """Per wallet and day with a transfer: balance before, wei received and paid, balance after.
+
+    A missing wallet is 'unknown'.  Transfers are added up per day before balances
+    run over the days, so the wallet that every transfer passes is no longer than others.
+    """
+    none = F.lit(0).cast("decimal(38,0)")
+    moves = transfers.select(F.to_date("ts").alias("day"), F.inline(F.array(
+        F.struct(F.coalesce("payee", F.lit("unknown")).alias("wallet"), F.col("wei").alias("received"), none.alias("paid")),
+        F.struct(F.coalesce("payer", F.lit("unknown")).alias("wallet"), none.alias("received"), F.col("wei").alias("paid")))))
+    daily = moves.groupBy("wallet", "day").agg(F.sum("received").alias("received"), F.sum("paid").alias("paid"))
+    change = F.col("received") - F.col("paid")
+    closing = F.sum(change).over(Window.partitionBy("wallet").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return daily.withColumn("closing", closing).select(
+        "wallet", "day", *[c.cast("decimal(38,0)").alias(n) for n, c in (
+            ("opening", F.col("closing") - change), ("received", F.col("received")), ("paid", F.col("paid")),
+            ("closing", F.col("closing")))])
+
+
 def courier_earnings(settlement: DataFrame, final_state: DataFrame) -> DataFrame:
     shares = settlement.where(F.col("kind") == "courier_share").groupBy(F.col("payee").alias("courier_address")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("wei").alias("wei"))

@@ -17,6 +17,7 @@ from marketlane.functions import jsonkind as K
 from marketlane.functions import jsontext as J
 from marketlane.functions.ids import dense_index
 from marketlane.functions.rules import first_failure, numbered
+from marketlane.operators.reports import customer_key
 
 # Optional 0x, then 40 hex digits, any case.
 ADDRESS = r"^(0x)?[0-9a-fA-F]{40}\z"
@@ -230,6 +231,27 @@ def order_status_json(history: DataFrame) -> DataFrame:
     return history.select("email", "order_id", doc.alias("json"))
 
 
+def order_history_documents(history: DataFrame) -> DataFrame:
+    """One indented JSON document per customer with all their orders.
+
+    ``history`` is :func:`order_status`'s output.  Orders are rendered where they are;
+    only their text is brought together.
+    """
+    def product(s):
+        return J.indented_object(4, categories=J.indented_array(5, F.transform(s["categories"], J.json_string)),
+                                 name=J.json_string(s["name"]), price=J.json_price(s["price"]),
+                                 quantity=J.json_integer(s["quantity"]))
+
+    order = J.indented_object(
+        2, price=J.json_price(F.col("price")), products=J.indented_array(3, F.transform("products", product)),
+        status=J.json_string(F.col("status")),
+        timestamp=J.json_string(F.date_format("created_at", "yyyy-MM-dd HH:mm:ss")))
+    per = history.select(customer_key(F.col("email")).alias("customer"), "order_id", order.alias("text")) \
+        .groupBy("customer").agg(F.array_sort(F.collect_list(F.struct("order_id", "text"))).alias("all"))
+    return per.select("customer", F.size("all").cast("long").alias("orders"),
+                      J.indented_object(0, orders=J.indented_array(1, F.col("all.text"))).alias("json"))
+
+
 def order_total_audit(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     per = order_lines.groupBy("order_id").agg(F.sum(F.col("price") * F.col("quantity")).alias("line_total"))
     j = shop_orders.select("order_id", "price").join(per, "order_id", "left") \

@@ -148,7 +148,8 @@ def top_products_per_category(shop_orders: DataFrame, order_lines: DataFrame,
 
 
 def customer_key(email):
-    return F.lower(F.trim(email))
+    """The email in lower case without white space around it."""
+    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+\z", ""))
 
 
 def customer_order_summary(shop_orders: DataFrame, accounts: DataFrame) -> DataFrame:

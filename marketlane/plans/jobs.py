@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketlane.functions.lineage import work_dir
 from marketlane.operators import accounts as A
 from marketlane.operators import catalog as C
+from marketlane.operators import customers
 from marketlane.operators import lifecycle as L
 from marketlane.operators import orders as O
 from marketlane.operators import reports as R
@@ -173,6 +174,15 @@ def category_links(spark: SparkSession, root: str) -> DataFrame:
     return catalog_import(spark, root).new_links
 
 
+def catalog_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The catalog as upload lines, also written to text files in a new folder under ``target``."""
+    target = target or _work(spark, "catalog_exports", root)
+    version = publish(spark, {"catalog": C.catalog_export(product_catalog(spark, root))}, target)
+    exported = read_snapshot(spark, target, "catalog", version)
+    exported.where("record is not null").select("record").write.text(f"{target}/v={version}/lines")
+    return exported
+
+
 def resent_uploads(spark: SparkSession, root: str) -> DataFrame:
     return C.resent_uploads(read_table(spark, root, "catalog_lines"))
 
@@ -224,6 +234,10 @@ def order_status_json(spark: SparkSession, root: str) -> DataFrame:
     return O.order_status_json(order_status(spark, root))
 
 
+def order_history_documents(spark: SparkSession, root: str) -> DataFrame:
+    return O.order_history_documents(order_status(spark, root))
+
+
 def open_orders(spark: SparkSession, root: str) -> DataFrame:
     return O.open_orders(read_table(spark, root, "shop_orders"))
 
@@ -277,6 +291,10 @@ def escrow_settlement(spark: SparkSession, root: str) -> DataFrame:
     return L.escrow_settlement(replay(spark, root), read_table(spark, root, "accounts"))
 
 
+def wallet_statement(spark: SparkSession, root: str) -> DataFrame:
+    return L.wallet_statement(L.escrow_transfers(replay(spark, root), read_table(spark, root, "accounts")))
+
+
 def order_status_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Orders after all commands; publishes them with the replayed escrow state."""
     state = replay(spark, root).state
@@ -393,6 +411,14 @@ def category_suggestion(spark: SparkSession, root: str) -> DataFrame:
     return learning.category_suggestion(*_t(spark, root, "products", "product_categories"))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention(read_table(spark, root, "shop_orders"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return customers.product_recommendations(*_t(spark, root, "shop_orders", "order_lines", "products"))
+
+
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     from marketlane.operators import learning
     return learning.weekly_demand_forecast(*_t(spark, root, "order_lines", "shop_orders"))

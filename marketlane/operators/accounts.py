@@ -119,27 +119,31 @@ def account_registration(auth_requests: DataFrame, accounts: DataFrame):
     return out, new_rows
 
 
-def login_audit(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    rows = _distinct_seq(auth_requests.where(F.col("action") == "login"))
+def judge_logins(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Login rows with ``message`` (null if accepted) and the account they match; also for streams."""
     _, pre = first_failure([
         (is_blank(F.col("email")), "MISSING", "Field email is missing."),
         (is_blank(F.col("password")), "MISSING", "Field password is missing."),
         (~email_valid(F.col("email")), "EMAIL", "Invalid email."),
     ])
-    rows = rows.withColumn("pre", pre).withColumn("email_key", F.lower(F.col("email")))
+    # Emails are unique ignoring case, so at most one account matches.
     acc = accounts.select(
-        F.lower(F.col("email")).alias("email_key"), F.col("credential").alias("acc_credential"),
+        F.lower(F.col("email")).alias("acc_email"), F.col("credential").alias("acc_credential"),
         "user_id", F.col("forename").alias("acc_forename"), F.col("surname").alias("acc_surname"), "role_id",
     )
-    matched = rows.join(acc, (rows.email_key == acc.email_key) & (rows.credential == acc.acc_credential)
-                        & rows.pre.isNull(), "left").drop(acc.email_key)
-    message = F.coalesce(F.col("pre"), F.when(F.col("user_id").isNull(), F.lit("Invalid credentials.")))
+    matched = rows.withColumn("pre", pre).withColumn("email_key", F.when(F.col("pre").isNull(), F.lower("email"))) \
+        .join(acc, (F.col("email_key") == F.col("acc_email")) & (F.col("credential") == F.col("acc_credential")), "left")
+    return matched.withColumn("message", F.coalesce(
+        F.col("pre"), F.when(F.col("user_id").isNull(), F.lit("Invalid credentials."))))
+
+
+def login_audit(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    matched = judge_logins(_distinct_seq(auth_requests.where(F.col("action") == "login")), accounts)
     role_name = F.when(F.col("role_id") == 1, "owner").when(F.col("role_id") == 2, "customer") \
         .when(F.col("role_id") == 3, "courier")
-    ok = message.isNull()
-    # Emails are unique ignoring case, so at most one account matches.
+    ok = F.col("message").isNull()
     return matched.select(
-        "seq", ok.alias("accepted"), message.alias("message"),
+        "seq", ok.alias("accepted"), "message",
         F.when(ok, F.col("user_id")).alias("user_id"),
         F.when(ok, F.col("acc_forename")).alias("forename"),
         F.when(ok, F.col("acc_surname")).alias("surname"),

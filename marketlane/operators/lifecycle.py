@@ -69,7 +69,7 @@ def with_state(commands: DataFrame, state: DataFrame) -> DataFrame:
     return out.withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
 
 
-def _flags(df: DataFrame) -> DataFrame:
+def flag_commands(df: DataFrame) -> DataFrame:
     """Checks that do not depend on the order's current state."""
     signed = F.col("has_keys") & F.col("has_passphrase") & F.col("signer").isNotNull()
     funds = F.coalesce(F.col("balance_wei"), F.lit(0)) >= F.col("amount_wei") + F.coalesce(F.col("fee_wei"), F.lit(0))
@@ -134,7 +134,7 @@ def replay_orders(order_commands: DataFrame, shop_orders: DataFrame, escrow_cont
 
 def replay_from_state(commands: DataFrame, state: DataFrame) -> Replay:
     """Replay parsed commands over a state table shaped like :func:`order_state`."""
-    cmds = reuse(_flags(with_state(commands, state)))
+    cmds = reuse(flag_commands(with_state(commands, state)))
     c = F.col
     pays = cmds.where(c("pay_ok") & (c("init_stage") == 0)).groupBy("order_id") \
         .agg(F.min_by(F.struct("seq", "ts"), "seq").alias("m1"))
@@ -176,20 +176,6 @@ def replay_from_state(commands: DataFrame, state: DataFrame) -> Replay:
     return Replay(verdicts, milestones, final)
 
 
-def next_state(replay: Replay) -> DataFrame:
-    """Final state in the shape of :func:`order_state`, to replay later commands on."""
-    m = replay.milestones
-    c = F.col
-    return m.select(
-        "order_id",
-        F.when(c("m3").isNotNull(), "COMPLETE").when(c("m2").isNotNull(), "PENDING").otherwise(c("init_status"))
-        .alias("init_status"),
-        F.when(c("m3").isNotNull(), 3).when(c("m2").isNotNull(), 2).when(c("m1").isNotNull(), 1)
-        .otherwise(c("init_stage")).cast("int").alias("init_stage"),
-        F.when(c("m2").isNotNull(), c("m2.addr")).otherwise(c("init_courier")).alias("init_courier"),
-        "customer_address", "amount_wei", "known")
-
-
 def replay_rows(replay: Replay) -> DataFrame:
     return replay.verdicts.select("seq", "order_id", "accepted", "message", "action", "stage_before", "stage_after")
 

@@ -88,7 +88,37 @@ def _dictionary(pages: DataFrame) -> bytes:
 
     # The sample is bounded, so one task can hold it.
     row = pages.repartition(1).mapInArrow(train, "d binary").first()
-    return bytes(row.d) if row else b""
+    made = bytes(row.d) if row else b""
+    # Files are split at the separator, so the dictionary can't hold it either.
+    return b"" if SEPARATOR.encode("latin-1") in made else made
+
+
+def compress_apart(compressor: zstandard.ZstdCompressor, record: bytes) -> bytes:
+    """One frame that doesn't hold the separator's bytes, whatever the record holds.
+
+    Only bytes stored as they are can spell the separator.  Ending a block within
+    them puts the next block's header between, which takes a few tries at most.
+    """
+    frame = compressor.compress(record)
+    mark = SEPARATOR.encode("latin-1")
+    cuts: set[int] = set()
+    while mark in frame:
+        at = record.find(mark)
+        fresh = set()
+        while at >= 0:
+            fresh.add(at + 1 + len(cuts) % (len(mark) - 1))
+            at = record.find(mark, at + 1)
+        if not fresh or fresh <= cuts:
+            # The separator arose from compressed bytes: cut the record at another place each time.
+            fresh = {(len(cuts) * 7919 + 1) % len(record)}
+        cuts |= fresh
+        writer = compressor.compressobj(size=len(record))
+        parts, start = [], 0
+        for cut in sorted(cuts):
+            parts += [writer.compress(record[start:cut]), writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            start = cut
+        frame = b"".join([*parts, writer.compress(record[start:]), writer.flush()])
+    return frame
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", address_col: str = "url",
@@ -116,7 +146,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", address_
             frames = first
             for page_id, url, page, last in zip(*(c.to_pylist() for c in batch.columns)):
                 original = last if last is not None and last != page_id else None
-                frames.append(compressor.compress(make_record(page_id, url, page.encode("utf-8", "replace"), original)))
+                record = make_record(page_id, url, page.encode("utf-8", "replace"), original)
+                frames.append(compress_apart(compressor, record))
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
             first = []
 

@@ -4,6 +4,7 @@ import base64
 import glob
 import hashlib
 import os
+import random
 
 import zstandard
 
@@ -48,6 +49,17 @@ def test_round_trip(spark, scratch_dir):
         assert text.startswith(b"WARC/1.1\r\n") and text.endswith(b"\r\n\r\n")
 
 
+def test_pages_that_hold_the_separator(spark, scratch_dir):
+    # Made-up pages that try to end their record early.
+    mark = warc.SEPARATOR
+    rng = random.Random(2)
+    noise = lambda n: "".join(chr(rng.randrange(32, 0x2000)) for _ in range(n))
+    rows = [(i, "u", f"<html><p>Page number {i % 300} of the archive</p>{noise(20)}</html>") for i in range(600)]
+    rows += [(1000 + i, "u", noise(i) + mark * (1 + i % 3) + noise(i % 50) + mark[i % 8:] + mark) for i in range(200)]
+    rows.append((2000, mark, mark))
+    check(spark, rows, os.path.join(scratch_dir, "separators"))
+
+
 def test_few_and_no_pages(spark, scratch_dir):
     check(spark, [(1, "u", "only one")], os.path.join(scratch_dir, "one-page"))
     path = os.path.join(scratch_dir, "no-pages")

@@ -9,11 +9,13 @@ DOCS, ITEMS = "doc_id long, text string, item_id string, seed int", "item_id lon
 
 
 def words(text):
-    return re.split(r"[^\w]+", (text or "").lower())
+    return re.findall(r"[^\W_]+", (text or "").lower())
 
 
 def leaked(doc, item):
     d, q = words(doc), words(item)
+    if len(q) < 13:
+        return len(q) >= 5 and any(d[i:i + len(q)] == q for i in range(len(d)))
     for shift in range(-len(q) + 13, len(d) - 12):
         same = [d[shift + j] == q[j] for j in range(len(q)) if 0 <= shift + j < len(d)]
         if any(sum(same[i:i + 13]) >= 11 for i in range(len(same) - 12)):
@@ -30,7 +32,7 @@ def test_matches_every_alignment(spark):
     """Made-up passages, whole, cut and with replaced words, inside made-up documents."""
     rng = random.Random(3)
     text = lambda n: [f"w{rng.randrange(300)}" for _ in range(n)]
-    items = [(k, " ".join(text(rng.choice([5, 13, 20, 45])))) for k in range(30)]
+    items = [(k, " ".join(text(rng.choice([4, 5, 9, 12, 13, 20, 45])))) for k in range(30)]
     docs = []
     for i in range(150):
         part = rng.choice(items)[1].split()
@@ -48,6 +50,14 @@ def test_reports_where_the_passage_is(spark):
     assert (row.doc_id, row.item_id, row.doc_word, row.item_word, row.n_words, row.n_equal) == (7, 1, 2, 0, 20, 19)
 
 
+def test_short_items_leak_whole(spark):
+    # Made-up questions.
+    items = [(1, "What do owls eat at night?"), (2, "Who?"), (3, "one two three four five six seven eight nine ten eleven, twelve. 13")]
+    docs = [(1, "Quiz: what do owls eat at night"), (2, "what do owls eat at noon"), (3, "eat at night what do owls"), (4, "Who?"),
+            (5, '"one two three four five six seven eight nine ten eleven"')]
+    assert [tuple(r) for r in found(spark, docs, items)] == [(1, 1, 1, 0, 6, 6)]
+
+
 def test_odd_rows(spark):
     item = " ".join(f"q{i}" for i in range(15))
     long = "a " * 30000 + item

@@ -57,18 +57,14 @@ def matches_term(text: Column, term: str | None) -> Column:
     return F.lower(text).like(pattern_text(term))
 
 
-def longest_literal(pattern: Column) -> Column:
-    """Longest run of literal characters in a rewritten pattern ('' if none).
+def literal_runs(pattern: Column) -> Column:
+    """Runs of literal characters in a rewritten pattern; some may be empty.
 
     Escaped wildcards become their literal character; unescaped ``%`` and
-    ``_`` split the runs.  Used as an equi-join key into an n-gram index.
+    ``_`` split the runs.  Each run is part of every text that matches.
     """
     # Tag each escaped character with U+0001, turn the remaining wildcards
     # into U+0000 separators, then drop the tags.
     tagged = F.regexp_replace(pattern, r"(?s)\\(.)", "\u0001$1")
     separated = F.regexp_replace(tagged, "(?<!\u0001)[%_]", "\u0000")
-    runs = F.split(F.regexp_replace(separated, "\u0001", ""), "\u0000", -1)
-    by_length = F.array_sort(
-        F.transform(runs, lambda r: F.struct((-F.length(r)).alias("neg"), r.alias("run")))
-    )
-    return F.coalesce(F.element_at(by_length, 1)["run"], F.lit(""))
+    return F.split(F.regexp_replace(separated, "\u0001", ""), "\u0000", -1)

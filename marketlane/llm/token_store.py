@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ from marketlane.sources.tables import table_path
 END_ID = 0
 #: A block closes with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 18
-#: Encoded word forms that a task remembers.
-MEMO = 500_000
+#: Word forms that are encoded in a row, and about how many bytes of text are cut at once.
+JOINED, PORTION = 10_000, 12 << 20
 
 _RANK_BYTES = 64
 _BLOCK_SCHEMA = ("part int, block int, part_start long, n_ids long, doc_ids array<long>, doc_starts array<long>, "
@@ -81,13 +81,17 @@ def id_at(block, i: int) -> int:
     return out
 
 
-def make_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function from text to its ids as little-endian 32-bit integers.
+#: White space beyond ASCII, and characters that tokenizers may treat like it.
+_OTHER_SPACE = "[\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{180e}\\x{2000}-\\x{200f}\\x{2028}-\\x{202f}\\x{205f}-\\x{2064}\\x{3000}\\x{feff}]"
+
+
+def make_encoder(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from a column of texts to all their ids in a row, and how many each text has.
 
     Byte-level tokenizers never join a character to white space after it, so a
-    text splits into word forms with the space before them.  These repeat, and
-    their ids are remembered.  Other tokenizers encode each text whole, as do
-    texts with white space beyond ASCII.
+    text splits into word forms with the space before them.  These repeat: texts
+    are cut many at a time, and only their distinct forms are encoded.  Other
+    tokenizers encode each text whole, as do texts with white space beyond ASCII.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -99,38 +103,87 @@ def make_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
                and not before.get("add_prefix_space") and not spec.get("normalizer")
                and not any(set(t["content"]) & set(" \t\n\v\f\r") or t["lstrip"] or t["rstrip"] or t["single_word"]
                            for t in spec.get("added_tokens", ())))
-    words = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+").findall
-    other_space = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -‏ -  -⁠　﻿]").search
-    memo: dict[str, bytes] = {}
-
-    def whole(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(text: str) -> bytes:
-        if not by_word or other_space(text):
-            return whole([text])[0]
-        parts = words(text)
-        new = list(set(parts).difference(memo))
-        if new:
-            if len(memo) + len(new) > MEMO:
-                memo.clear()
-                new = list(set(parts))
-            memo.update(zip(new, whole(new)))
-        return b"".join(map(memo.__getitem__, parts))
+    # Bytes that each id stands for.  Byte-level tokenizers write every byte as one character.
+    width = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        width[i] = len(token)
+    for i, added in tokenizer.get_added_tokens_decoder().items():
+        width[i] = len(added.content.encode())
+
+    def encoded(forms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all forms, how many each form has, and where they begin."""
+        def ids_of(texts: list[str]) -> list[np.ndarray]:
+            return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        # Forms of a space and a word can be encoded in a row: the bytes of the ids tell where each one ends.
+        joined = pc.match_substring_regex(forms, r"^[\t-\r ]+[^\t-\r ]+$").to_numpy(zero_copy_only=False) if by_word \
+            else np.zeros(len(forms), bool)
+        sizes = np.zeros(len(forms), np.int64)
+        flat = []
+        order = np.append(np.flatnonzero(joined), np.flatnonzero(~joined))
+        for start in range(0, int(joined.sum()), JOINED):
+            part = forms.take(pa.array(order[start:min(start + JOINED, int(joined.sum()))]))
+            ids, = ids_of(["".join(part.to_pylist())])
+            ends = np.searchsorted(np.cumsum(width[ids]), np.cumsum(pc.binary_length(part).to_numpy())) + 1
+            sizes[order[start:start + len(part)]] = np.diff(ends, prepend=0)
+            flat.append(ids)
+        alone = ids_of(forms.take(pa.array(np.flatnonzero(~joined))).to_pylist())
+        sizes[~joined] = [len(x) for x in alone]
+        flat = np.concatenate([*flat, *alone, np.zeros(0, np.uint32)])
+        # Back to the order of the forms.
+        first = np.zeros(len(forms), np.int64)
+        first[order] = np.cumsum(sizes[order]) - sizes[order]
+        return flat, sizes, first
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = texts.cast(pa.large_string()).fill_null("")
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        low, high = int(ends[0]), int(ends[-1])
+        text = np.frombuffer(data, np.uint8)[low:high] if high > low else np.zeros(0, np.uint8)
+        ends = ends - low
+        # A form starts with each run of white space and with each text.
+        space = (text == 32) | ((text >= 9) & (text <= 13))
+        starts = space.copy()
+        starts[1:] &= ~space[:-1]
+        whole = np.ones(len(texts), bool) if not by_word else \
+            pc.match_substring_regex(texts, _OTHER_SPACE).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(whole):
+            starts[ends[i]:ends[i + 1]] = False
+        full = ends[:-1][ends[1:] > ends[:-1]]
+        starts[full] = True
+        cuts = np.append(np.flatnonzero(starts), len(text)).astype(np.int64)
+        forms = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(text)]) \
+            .dictionary_encode()
+        flat, sizes, first = encoded(forms.dictionary)
+        code = forms.indices.to_numpy()
+        count = sizes[code]
+        total = np.append(0, np.cumsum(count))
+        place = np.repeat(first[code] - total[:-1], count)
+        place += np.arange(total[-1])
+        # Forms before the end of each text.
+        until = total[np.searchsorted(cuts[:-1], ends)]
+        return flat[place], np.diff(until)
 
     return encode
 
 
-def _writer(tokenizer_json: str):
-    end = END_ID.to_bytes(4, "little")
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of whole texts, each with about ``PORTION`` bytes or one longer text."""
+    portion = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)) // PORTION
+    starts = [0, *np.flatnonzero(np.diff(portion)) + 1, len(batch)]
+    for start, end in zip(starts, starts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
 
+
+def _writer(tokenizer_json: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = make_encoder(tokenizer_json), TaskContext.get().partitionId()
         docs, starts, ids, size, block, before = [], [], [], 0, 0, 0
 
         def closed() -> pa.RecordBatch:
-            levels, more, ranks = pack(np.frombuffer(b"".join(ids), "<u4"))
+            levels, more, ranks = pack(np.concatenate(ids))
             row = dict(part=part, block=block, part_start=before, n_ids=size, doc_ids=docs, doc_starts=starts,
                        levels=levels, more=more, ranks=ranks)
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
@@ -138,12 +191,16 @@ def _writer(tokenizer_json: str):
                 ("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64())),
                 *((c, pa.list_(pa.binary())) for c in ("levels", "more", "ranks"))]))
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                docs.append(doc_id.as_py())
+        for batch in (part for b in batches for part in _portions(b)):
+            flat, counts = encode(batch.column(1))
+            # The end id after each document.
+            flat = np.insert(flat, np.cumsum(counts), END_ID)
+            ends = np.cumsum(counts + 1)
+            for doc_id, start, end in zip(batch.column(0).to_pylist(), (ends - counts - 1).tolist(), ends.tolist()):
+                docs.append(doc_id)
                 starts.append(size)
-                ids.append(encode(text.as_py() or "") + end)
-                size += len(ids[-1]) // 4
+                ids.append(flat[start:end])
+                size += end - start
                 if size >= BLOCK_IDS:
                     yield closed()
                     docs, starts, ids, size, block, before = [], [], [], 0, block + 1, before + size

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,11 +23,17 @@ def direct(text):
     return np.array(TOKENIZER.encode(text or "", add_special_tokens=False).ids, "<u4")
 
 
+TEXTS = st.one_of(st.none(), st.text(max_size=40), st.text("ab1é'st. \n\t\r\x1f\xa0 <|!", max_size=30),
+                  st.lists(st.sampled_from(["<|endoftext|>", " ", "  ", "\n", "don't", "a", "\x85", "12", "é", "\u200b", "\u2003"])).map("".join))
+
+
 @settings(max_examples=1500, deadline=None)
-@given(st.one_of(st.text(max_size=40), st.text("ab1é'st. \n\t\r\x1f\xa0 <|!", max_size=30),
-                 st.lists(st.sampled_from(["<|endoftext|>", " ", "  ", "\n", "don't", "a", "\x85", "12", "é", "​"])).map("".join)))
-def test_encoder_equals_the_tokenizer(text):
-    assert ENCODE(text) == direct(text).tobytes()
+@given(st.lists(TEXTS, max_size=6), st.integers(0, 2))
+def test_encoder_equals_the_tokenizer(texts, skipped):
+    ids, counts = ENCODE(pa.array(texts, pa.string())[skipped:])
+    expected = [direct(t) for t in texts[skipped:]]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
 
 
 @pytest.mark.parametrize("top", [200, 50000, 1 << 32])

@@ -42,12 +42,14 @@ UNWANTED = ("low_quality", "toxic")
 
 
 def _read(text: Column) -> Column:
-    """``n_tokens``, the words of a text, and ``terms``: its distinct lower-case words and runs of punctuation."""
+    """``n_tokens``, the words of a text, and ``terms``: its lower-case words and runs of punctuation."""
     text = F.lower(F.coalesce(text, F.lit("")))
     marks = F.split(text, r"[\p{L}\p{N}\s]+")
     return let(F.split(text, r"[^\p{L}]+"), lambda words: F.struct(
-        F.size(F.array_remove(words, "")).cast("long").alias("n_tokens"),
-        F.array_distinct(F.concat(words, marks)).alias("terms")))
+        # Only the first and the last one can be empty.
+        (F.size(words) - (F.get(words, F.lit(0)) == "").cast("int")
+         - ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")).cast("long").alias("n_tokens"),
+        F.concat(words, marks).alias("terms")))
 
 
 def _step_rate(steps: list[np.ndarray], size: int) -> Column:
@@ -91,11 +93,14 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     known = labels.select(F.col(id_col).alias("id"), F.col(domain_col).alias("domain")).where(
         F.col("id").isNotNull() & F.col("domain").isNotNull())
-    share = TRAINING_ROWS / max(1, known.count())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # As many of each domain, so that a rare one is learned too; each row weighs what it stands for.
+    sizes = known.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    share = F.least(F.lit(1.0), F.lit(TRAINING_ROWS) / (F.col("n") * sizes.agg(F.count(F.lit(1))).scalar()))
+    known = known.join(F.broadcast(sizes.select("domain", share.alias("share"))), "domain") \
+        .where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    taught = cut(rows.join(F.broadcast(known), "id").select("domain", _read(F.col("body"))["terms"].alias("terms")))
+    taught = cut(rows.join(F.broadcast(known), "id").select(
+        "domain", (1 / F.col("share")).alias("weight"), _read(F.col("body"))["terms"].alias("terms")))
     names = sorted(r.domain for r in taught.select("domain").distinct().collect())
     counted = rows.select("id", _read(F.col("body")).alias("read")).select("id", "read.n_tokens", "read.terms")
     if not names:
@@ -105,8 +110,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
         scored = cut(counted.select("id", "n_tokens", F.array(F.lit(1.0)).alias("p")))
     else:
         label = (F.array_position(F.array(*map(F.lit, names)), F.col("domain")) - 1).cast("double")
-        model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, standardization=False).fit(
-            hashing.transform(taught.withColumn("label", label)).select("label", "features").coalesce(4))
+        model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, standardization=False,
+                                   weightCol="weight").fit(
+            hashing.transform(taught.withColumn("label", label)).select("label", "weight", "features").coalesce(4))
         scored = cut(model.transform(hashing.transform(counted).select("id", "n_tokens", "features"))
                      .select("id", "n_tokens", vector_to_array("probability").alias("p")))
 

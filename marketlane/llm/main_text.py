@@ -7,7 +7,7 @@ article (``<article>`` or ``<main>``): whenever the best stretch differs from
 the marked one, the tags and words in which they differ are corrected.
 
 Inside the stretch, elements that never hold article text (menus, forms,
-scripts) or that name themselves adverts, notices or comments are left out.
+scripts) or whose whole name says advert, notice or comments are left out.
 """
 
 from __future__ import annotations
@@ -30,51 +30,112 @@ ROUNDS = 8
 
 #: Elements without article text.
 ASIDE = frozenset("nav header footer aside form button select dialog menu iframe object svg canvas audio video template".split())
-#: Words in class, id or role that set an element apart from the article.
-NOT_ARTICLE = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|aside|menu|nav\w*|breadcrumbs?|header|footer|"
-    r"cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|social|share|sharing|related|recommended|comments?|"
-    r"replies|reply|respond|disqus|pagination|widget|complementary|contentinfo|search)(?![a-z])")
+#: Names in class, id or role that set an element apart from the article.
+NOT_ARTICLE = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside menu nav navbar "
+    "navigation breadcrumb breadcrumbs header footer cookie cookies consent notice notices alert popup modal newsletter "
+    "subscribe social share sharing related recommended comment comments replies respond disqus pagination "
+    "complementary contentinfo search".split())
+#: Endings that say only that such a name is a container: ``ad-box`` is an advert, ``search-tips`` is not a search form.
+CONTAINERS = frozenset("area bar block box container content form inner item items links list outer panel section slot "
+                       "thread unit widget wrap wrapper".split())
 #: Tags that do not end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote details dialog div dl dt dd fieldset figcaption figure footer form "
+                           "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
+#: Open elements that end where an element of the given name starts.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+            "tr": ("td", "th", "tr"), "option": ("option",)}
+
+# Every part takes what it can and never gives it back, so that reading takes one pass over any page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]++)?+)*+(?:>|\Z)"""
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[/!?]?[A-Za-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
-_TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9:-]*)")
-_NAMES = re.compile(r"""(?i)\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|textarea|title)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    rf"|</?[A-Za-z]{_ATTRIBUTES}|<[!?/][^>]*+(?:>|\Z)|[^<]++|<", re.S | re.I)
+_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
+_NAMES = re.compile(r"""(?i)[\s"'/](?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 Item = tuple[str, str, int]
 
 
+def _names_aside(tag: str) -> bool:
+    """Whether a tag's class, id or role names something that is no article text."""
+    for found in _NAMES.findall(tag):
+        for name in "".join(found).lower().split():
+            first, *rest = re.split(r"[-_]+", name)
+            if first in NOT_ARTICLE and all(x in CONTAINERS or x in NOT_ARTICLE or x.isdigit() for x in rest):
+                return True
+    return False
+
+
+class _OpenElements:
+    """Open elements of a page, closed where HTML closes them, and whether one of them is no article text.
+
+    Inline elements count only within one of their own name that is set apart.
+    """
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter = Counter()
+        self.aside: int | None = None
+
+    def _close_down_to(self, name: str) -> None:
+        while True:
+            last = self.names.pop()
+            self.count[last] -= 1
+            if self.aside == len(self.names):
+                self.aside = None
+            if last == name:
+                return
+
+    def start(self, name: str, tag: str) -> None:
+        if name in ENDS_PARAGRAPH and self.count["p"]:
+            above = len(self.names) - 1
+            while self.names[above] in INLINE:
+                above -= 1
+            if self.names[above] == "p":
+                self._close_down_to("p")
+        while self.names and self.names[-1] in ENDED_BY.get(name, ()):
+            self._close_down_to(self.names[-1])
+        if name in VOID:
+            return
+        opens = self.aside is None and name not in ("html", "body", "article", "main") and (name in ASIDE or _names_aside(tag))
+        if opens:
+            self.aside = len(self.names)
+        if opens or name not in INLINE or (self.aside is not None and self.names[self.aside] == name):
+            self.names.append(name)
+            self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        if self.count[name] and (name not in INLINE or self.names[-1] == name):
+            self._close_down_to(name)
+
+
 def read_page(page: str | None) -> list[Item]:
     """Items (feature, text or tag, words).  The feature of text is ``#word``, or ``#aside`` where no article can be."""
     items: list[Item] = []
-    outside: list[str] = []
+    elements = _OpenElements()
     for m in _TOKENS.finditer(page or ""):
         raw = m.group()
-        if m.group(1) or raw.startswith(("<!", "<?")):
-            continue
         tag = _TAG.match(raw)
+        if m.group(1) or raw.startswith(("<!", "<?")) or (raw.startswith("</") and not tag):
+            continue
         if not tag:
             text = html.unescape(raw)
-            items.append(("#aside" if outside else "#word", text, len(text.split())))
+            items.append(("#word" if elements.aside is None else "#aside", text, len(text.split())))
             continue
         closes, name = tag.group(1), tag.group(2).lower()
-        if outside:
-            if name == outside[-1] and closes:
-                outside.pop()
-            elif name == outside[0] and not closes and name not in VOID:
-                outside.append(name)
-            items.append(("#tag", "", 0))
-            continue
-        named = [] if closes else [x for found in _NAMES.findall(raw) for x in found if x]
-        if not closes and name not in VOID and name not in ("html", "body", "article", "main") and (
-                name in ASIDE or any(map(NOT_ARTICLE.search, named))):
-            outside.append(name)
-        items.append((closes + name, name, 0))
+        aside = elements.aside
+        if closes:
+            elements.end(name)
+        else:
+            elements.start(name, raw)
+        # Tags up to the end of an aside belong to it, but not one that starts the next block or ends an outer one.
+        within = aside is not None and (elements.aside is not None or (closes and len(elements.names) == aside))
+        items.append(("#tag", "", 0) if within else (closes + name, name, 0))
     return items
 
 
@@ -140,6 +201,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
     """One row per page: its id, address, ``text`` and ``n_chars`` (code points).
 
     Null and empty pages and pages without article text give an empty text.
+    Pages of any length are read whole, in one pass.  An empty table gives an
+    empty result.
     Without any page that marks its article the weights keep their first
     values.  Rows that repeat an id are extracted each.  Other columns are
     ignored.

@@ -3,8 +3,11 @@
 import html
 import os
 import re
+import time
 
-from marketlane.llm.main_text import main_text, page_texts
+import pytest
+
+from marketlane.llm.main_text import main_text, marked_stretch, page_texts, read_page, text_of
 
 
 def marked(page):
@@ -41,6 +44,29 @@ def test_parts_that_are_no_article(spark):
     assert [(r.page_id, r.text) for r in sorted(run(spark, rows))] == [(1, TEXT), (2, TEXT), (3, "")]
 
 
+def test_article_text_that_looks_like_something_else():
+    """Made-up pages whose markup is unclosed, oddly quoted or named like a menu."""
+    read = lambda page: text_of(read_page(page))
+    assert read('<div class="search-tips"><p>Use few words.</p></div><p id="share-prices">Prices rose.</p>') == "Use few words. Prices rose."
+    assert read('<p class="ad">Buy<p>One.</p><p>Two.</p>') == "One. Two."
+    assert read('<div><p class="ad">Buy</div><p>One.') == "One."
+    assert read("<div><div class='ad box'>Buy</b><div>now</div></div>One.</div>") == "One."
+    assert read("<ul><li class=ad>Buy<li>One<li>Two</ul>") == "One Two"
+    assert read("<p>One <span class=ad>buy <span>now</span> or</span> two <button>Go<p>on</p></button>three") == "One two three"
+    assert read("<p title=it's>One.</p><p title=\"a > b\">It's two.</p></>") == "One. It's two."
+    unclosed = read_page("<article><p>One.</p><div class=ad>Buy</article><p>Two.</p>")
+    assert text_of(unclosed[slice(*marked_stretch(unclosed))]) == "One."
+    assert read("a < b &lt;p> <script >var a='<p>'</script x>c<!-- d -->e") == "a < b <p> ce"
+
+
+@pytest.mark.parametrize("part", ["<a x ", "<a x=' ", "<a x='\" ", "<p class=ad>", "<div><span class=ad><span>", "<script ", "</", "<!--",
+                                  "<b><div></b>", "<p><button><div>"])
+def test_long_broken_pages_take_one_pass(part):
+    start = time.process_time()
+    read_page(part * (2_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, "u", "just words"), (3, "u", "just words"), (None, None, "<p>no id"),
             (4, "u", "<p>" + "many words " * 100000), (5, "u", "a < b <p unclosed"), (6, "u", "<nav>only menu")]

@@ -12,7 +12,9 @@ The evidence is combined as a Bayesian posterior over the languages:
   documents.  All counts are grouped sums over all documents.
 
 Long texts decide by themselves; the rest of the evidence settles short and
-mixed ones.
+mixed ones.  One more class stands for everything else: it finds all trigrams
+equally likely, so it wins where no learned language explains a text better
+than chance, as with random letters or a language that nobody declares.
 """
 
 from __future__ import annotations
@@ -31,12 +33,14 @@ from marketlane.sources.tables import table_path
 
 #: Documents that the trigram counts of each language are learned from, at most about this many.
 ROWS_PER_LANGUAGE = 5_000
-#: Languages that fewer documents declare are not learned.
-LEAST_ROWS = 5
+#: Languages that are learned, the most declared ones first; the model's size grows with them.
+MOST_LANGUAGES = 256
 #: Weight of a trigram's log-likelihood; neighbouring trigrams are not independent.
 TEXT_WEIGHT = 0.2
 #: Documents that each level of the prior counts from the level above.
 SMOOTHING = 20.0
+#: Share of documents expected in no learned language, before any evidence.
+OTHER = 0.01
 #: Documents whose best language has a lower posterior are not accepted.
 LEAST_CONFIDENCE = 0.5
 
@@ -75,20 +79,27 @@ def _language_tag(declared: Column) -> Column:
 def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log-likelihoods (trigrams x languages) from columns ``declared`` and ``body``."""
     known = docs.where(F.col("declared").isNotNull())
-    rows = known.groupBy("declared").count().where(F.col("count") >= LEAST_ROWS).orderBy("declared").collect()
+    rows = sorted(known.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MOST_LANGUAGES).collect())
     names = [r.declared for r in rows]
-    counts = np.full((_BUCKETS, len(names)), 0.5)
+    counts = np.zeros((_BUCKETS, len(names)), np.float32)
     if names:
         shares = F.create_map(*(F.lit(x) for r in rows for x in (r.declared, ROWS_PER_LANGUAGE / r["count"])))
         draw = F.pmod(F.xxhash64("row", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         sums = (known.where(draw < shares[F.col("declared")]).select("declared", "body")
                 .mapInPandas(_count, "language string, trigram int, n long")
-                .groupBy("language", "trigram").agg(F.sum("n").alias("n")).toPandas())
-        counts[sums.trigram, sums.language.map({x: i for i, x in enumerate(names)})] += sums.n
-    return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
+                .groupBy((F.array_position(F.array(*map(F.lit, names)), F.col("language")) - 1).cast("int").alias("place"), "trigram")
+                .agg(F.sum("n").alias("n")).toPandas())
+        counts[sums.trigram, sums.place] = sums.n
+    # Unseen trigrams share as much as new ones would have taken so far: more in a language with little text.
+    kinds, total = (counts > 0).sum(axis=0) + 1, counts.sum(axis=0, dtype=np.float64)
+    return names, np.log((counts + kinds / _BUCKETS) / (total + kinds)).astype(np.float32)
 
 
 def _scorer(model: np.ndarray):
+    """Weighted log-likelihood of each text in every language, and last in none of them."""
+    model = np.column_stack([model, np.full(_BUCKETS, -np.log(_BUCKETS), np.float32)])
+    start = np.r_[np.zeros(model.shape[1] - 1), np.log(OTHER)]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros((batch.num_rows, model.shape[1]))
@@ -100,7 +111,7 @@ def _scorer(model: np.ndarray):
             ends = np.arange(len(out) + 1, dtype=np.int32) * model.shape[1]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "declared", "host", "domain", "suffix")), pa.array(size),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel() * TEXT_WEIGHT))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array((out * TEXT_WEIGHT + start).ravel()))],
                 names=["id", "declared", "host", "domain", "suffix", "trigrams", "text"])
     return score
 
@@ -116,8 +127,10 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per input row: its id, ``language``, ``confidence`` (the posterior) and ``accepted``.
 
     ``address_col`` holds a URL or a bare host name.  Documents without any
-    letter have no language and are not accepted; nor are those whose best
-    language stays below ``LEAST_CONFIDENCE``.  Null declarations and addresses
+    letter and those that no learned language explains have no language and
+    are not accepted; nor are those whose best language stays below
+    ``LEAST_CONFIDENCE``.  Texts of any length are read whole, a slice at a
+    time.  An empty table gives an empty result.  Null declarations and addresses
     are values like any other: they count where they tell languages apart.  If
     no document declares a language, nothing can be learned: languages are
     null, and every text with a letter is accepted.  Other columns are ignored.
@@ -139,7 +152,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # Expected documents of each language, by text alone, per declaration and per address level.
     belief = scored.where("trigrams > 0").withColumn("p", _normal(F.col("text")))
-    sums = [F.sum(F.get("p", F.lit(i))) for i in range(len(names))]
+    classes = len(names) + 1
+    sums = [F.sum(F.get("p", F.lit(i))) for i in range(classes)]
 
     def expected(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.array(*sums).alias("n"))
@@ -153,7 +167,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             n, above, lambda x, q: (x + SMOOTHING * q) / (total(F.col(n)) + SMOOTHING)))
 
     by_host = cut(expected(belief, "host", "domain", "suffix"))
-    combined = [F.sum(F.get("n", F.lit(i))) for i in range(len(names))]
+    combined = [F.sum(F.get("n", F.lit(i))) for i in range(classes)]
     everywhere = by_host.agg(*combined).first()
     mass = np.array([x or 0.0 for x in everywhere]) + 1.0
     overall = F.array(*(F.lit(float(x)) for x in mass / mass.sum()))
@@ -168,7 +182,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     declared = F.when(F.col("declared").isin(names), F.col("declared")).otherwise(
         F.when(F.col("declared").isNull(), F.lit("-")).otherwise(F.lit("?")))
     seen = {r.d: r.n for r in expected(belief.withColumn("d", declared), "d").collect()}
-    table = np.array([seen.get(d, [0.0] * len(names)) for d in (*names, "-", "?")]) + 0.5
+    table = np.array([seen.get(d, [0.0] * classes) for d in (*names, "-", "?")]) + 0.5
     likely = np.log(table / table.sum(axis=0))
     said = reduce(lambda rest, k: F.when(F.col("d") == k[0], F.array(*(F.lit(float(x)) for x in k[1]))).otherwise(rest),
                   zip((*names, "-"), likely), F.array(*(F.lit(float(x)) for x in likely[-1])))
@@ -179,12 +193,12 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                             lambda a, q: a + F.log(q)))
              .withColumn("posterior", _normal(F.col("logs")))
              .withColumn("confidence", F.array_max("posterior")))
-    best = F.get(F.array(*map(F.lit, names)), (F.array_position("posterior", F.col("confidence")) - 1).cast("int"))
+    best = F.get(F.array(*map(F.lit, names), F.lit(None)), (F.array_position("posterior", F.col("confidence")) - 1).cast("int"))
     lettered = F.col("trigrams") > 0
     return fused.select(
         F.col("id").alias(id_col), F.when(lettered, best).alias("language"),
         F.when(lettered, F.col("confidence")).otherwise(0.0).alias("confidence"),
-        (lettered & (F.col("confidence") >= LEAST_CONFIDENCE)).alias("accepted"))
+        (lettered & best.isNotNull() & (F.col("confidence") >= LEAST_CONFIDENCE)).alias("accepted"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

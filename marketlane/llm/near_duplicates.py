@@ -8,7 +8,8 @@ is everything reachable over links.
    keys; two texts at the threshold share no bucket in about one of a million
    cases.  The samples are also folded into an odd sketch: 1,024 parity bits
    whose XOR population count estimates how many samples differ.
-2. Texts with equal sets are one node from then on.
+2. Texts with equal sets are one node from then on.  Very common texts find
+   theirs in a small table, so that their copies never meet in one task.
 3. Every node is compared with the smallest node of each of its buckets.  The
    sketches pick the most similar one, the full sets confirm the link.  This
    joins most of a large group without pairing its members.
@@ -42,6 +43,8 @@ BANDS, ROWS = 51, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
 BLOCK = 1024
+#: Texts that more than one in this many rows repeat find their group without a shuffle; there are fewer such texts than this.
+COMMON = 1000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -113,7 +116,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
                 pa.array([next(rows).tobytes() if f else None for f in full], pa.binary()),
-                pa.array([np.unique(s.astype(np.uint32)).tobytes() for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
             ], names=["id", "n_shingles", "digest", "buckets", "sketch", "shingles"])
 
 
@@ -144,7 +147,7 @@ def _estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _linked(x: bytes, y: bytes) -> bool:
     """Whether two full shingle sets reach the threshold."""
-    both = np.sort(np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)]), kind="stable")
+    both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]), kind="stable")
     shared = np.count_nonzero(both[1:] == both[:-1])
     return 100 * shared >= PERCENT * (len(both) - shared)
 
@@ -209,6 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (whether the row has that smallest id).  The id is a whole number.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
+    Texts of any length are compared whole.  An empty table gives an empty result.
     Rows that repeat an id count as one document: their groups are joined and
     they share ``kept``.  A row without an id links nothing; its
     ``component_id`` is null and it is kept.  Other columns are ignored.
@@ -216,8 +220,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = cut(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _signatures, "id long, n_shingles long, digest binary, buckets array<long>, sketch binary, shingles binary"))
     linkable = signed.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
-    nodes = linkable.groupBy("digest").agg(F.min("id").alias("node"))
-    owners = cut(linkable.select("id", "digest").join(nodes, "digest").select("id", "node").distinct())
+    nodes = cut(linkable.groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")))
+    common = nodes.where(F.col("copies") * COMMON > linkable.count()).select("digest", F.col("node").alias("common"))
+    copies = linkable.select("id", "digest").join(F.broadcast(common), "digest", "left")
+    owners = cut(copies.where("common is null").join(nodes, "digest").select("id", "node")
+                 .unionByName(copies.where("common is not null").select("id", F.col("common").alias("node"))).distinct())
 
     chosen = linkable.join(owners.where("id = node").select("id"), "id", "left_semi")
     in_buckets = chosen.select(F.col("id").alias("node"), F.explode("buckets").alias("bucket"))

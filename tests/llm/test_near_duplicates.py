@@ -57,6 +57,20 @@ def test_edited_copies_match_all_pairs(spark):
     check(spark, rows)
 
 
+def test_pairs_at_the_threshold(spark):
+    """Made-up pairs of sets that are exactly 75 % alike, and pairs just below that."""
+    def pair(start, shared, first, second):
+        words = lambda name, n: [f"{name}{start}x{i}" for i in range(n)]
+        return " ".join(words("s", shared + 4) + words("a", first)), " ".join(words("s", shared + 4) + words("b", second))
+
+    texts = [*pair(1, 699, 117, 116), *pair(2, 699, 117, 117), *pair(3, 300, 50, 50), *pair(4, 300, 50, 51)]
+    sets = list(map(shingles, texts))
+    shares = [100 * len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    assert shares[0] == shares[2] == 75 and 74.7 < min(shares[1], shares[3]) < 75
+    out = {r.doc_id: r.component_id for r in check(spark, list(enumerate(texts)))}
+    assert out == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7}
+
+
 def test_odd_rows(spark):
     long = " ".join(str(i) for i in range(30000))
     rows = [(1, None), (2, ""), (3, " \t\n "), (4, "One two"), (5, "one\ttwo"), (6, "one two three"), (7, long),

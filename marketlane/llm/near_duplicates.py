@@ -104,7 +104,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch = whole.slice(start, 1000)
-            sets = [shingle_hashes(t.as_py()) for t in batch.column(1)]
+            sets = [shingle_hashes(t.as_py()) for t in batch.column(2)]
             sizes = np.array([len(s) for s in sets], np.int64)
             full = sizes > 0
             low = np.array([_samples(s, mult, add) for s in sets if len(s)], np.uint32).reshape(-1, SAMPLES)
@@ -112,12 +112,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = iter(sketch)
             ends = np.concatenate([[0], np.cumsum(np.where(full, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes),
+                batch.column(0), batch.column(1), pa.array(sizes),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
                 pa.array([next(rows).tobytes() if f else None for f in full], pa.binary()),
-                pa.array([s.tobytes() for s in sets], pa.binary()),
-            ], names=["id", "n_shingles", "digest", "buckets", "sketch", "shingles"])
+            ], names=["id", "text_hash", "n_shingles", "digest", "buckets", "sketch"])
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text in the last column by its shingle set."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 1000):
+            batch = whole.slice(start, 1000)
+            sets = pa.array([shingle_hashes(t.as_py()).tobytes() for t in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sets], names=["id", "n_shingles", "sketch", "shingles"])
 
 
 def _most_bits() -> int:
@@ -217,8 +225,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     they share ``kept``.  A row without an id links nothing; its
     ``component_id`` is null and it is kept.  Other columns are ignored.
     """
-    signed = cut(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _signatures, "id long, n_shingles long, digest binary, buckets array<long>, sketch binary, shingles binary"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    signed = cut(texts.mapInArrow(
+        _signatures, "id long, text_hash long, n_shingles long, digest binary, buckets array<long>, sketch binary"))
     linkable = signed.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
     nodes = cut(linkable.groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")))
     common = nodes.where(F.col("copies") * COMMON > linkable.count()).select("digest", F.col("node").alias("common"))
@@ -232,7 +241,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("pivot < top").select("bucket", "pivot"))
     shared = cut(in_buckets.join(pivots, "bucket"))
     met = shared.select(F.col("node").alias("id")).distinct()
-    sets = cut(linkable.select("id", "n_shingles", "sketch", "shingles").join(met, "id", "left_semi"))
+    # Most texts meet no other, so full sets are made only now, for those that do.
+    compared = linkable.join(met, "id", "left_semi").select("id", "text_hash", "n_shingles", "sketch").dropDuplicates(["id", "text_hash"])
+    sets = cut(texts.join(compared, ["id", "text_hash"]).select("id", "n_shingles", "sketch", "text")
+               .mapInArrow(_full_sets, "id long, n_shingles long, sketch binary, shingles binary"))
 
     def side(name: str, *cols: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), *(F.col(c).alias(f"{k}_{name}") for c, k in

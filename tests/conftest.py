@@ -5,10 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marketlane-tests-")

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
 import pandas as pd
 
 
+def data_root(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
 def norm(v):
     if v is None:
         return None

@@ -13,7 +13,7 @@ from marketlane.plans import jobs
 from marketlane.sources.schemas import SCHEMAS
 from marketlane.sources.tables import read_table
 
-from conftest import data_root
+from helpers import data_root
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

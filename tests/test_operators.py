@@ -13,8 +13,7 @@ from marketlane.operators import graph, learning, reports
 from marketlane.plans import jobs
 from marketlane.sources.tables import read_table
 
-from conftest import data_root
-from helpers import assert_same
+from helpers import assert_same, data_root
 import models
 
 ROOTS = ["sf0.01", "odd"]

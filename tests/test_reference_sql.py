@@ -7,8 +7,7 @@ import pytest
 from marketlane.operators.sql import available, reference_sql
 from marketlane.plans import jobs
 
-from conftest import data_root
-from helpers import assert_same
+from helpers import assert_same, data_root
 
 TABLES = ["products", "categories", "product_categories", "shop_orders", "order_lines", "escrow_contracts",
           "accounts", "catalog_lines", "order_requests", "order_commands", "auth_requests", "api_calls"]

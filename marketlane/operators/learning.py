@@ -2,14 +2,14 @@
 
 Category suggestion scores a category for a product name by blending the
 category's popularity with per-token evidence ``P(category | token)``
-(add-alpha smoothed towards popularity).  Tokens on more than ``max_df`` of
-the training products meet most categories, so their evidence is summed once
-per distinct set of such tokens instead of per product.  Of a set's categories
-only those can reach a top three that fewer than three others exceed in both
-popularity and evidence.  The exact top three are among these, the categories
-with evidence from rarer tokens and the three most popular ones.  The blend weight
-is chosen on a validation slice of the training products; weight 0 is pure
-popularity, so validation never prefers a model worse than that baseline.
+(add-alpha smoothed towards popularity).  A common word meets most categories, so
+a product is not scored against every category that its tokens meet.  A category
+less popular than the third most popular one can only pass it if one of the tokens
+favours it by enough to make up for that.  Few categories can have so much of a token's
+evidence, however many there are, and the exact top three are among these and the
+three most popular ones.  The blend weight is chosen on a validation slice of the
+training products; weight 0 is pure popularity, so validation never prefers a model
+worse than that baseline.
 
 The demand forecast compares a few simple forecasters (recent mean, recent
 median, long-run mean and blends) on a backtest over the weeks before the
@@ -19,10 +19,12 @@ cutoff and applies the one with the lowest mean absolute error.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.functions.lineage import cut
 from marketlane.functions.topk import top_k_per_group
 
 ALPHA = 2.0
@@ -33,57 +35,35 @@ def name_tokens(col):
     return F.array_distinct(F.filter(F.split(F.lower(col), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 1))
 
 
-def _train_stats(train_tokens: DataFrame, train_links: DataFrame, n_train: int, max_df: float):
+def _train_stats(train: DataFrame, targets: DataFrame, links: DataFrame, n_train: int):
+    """Popularity of each category; counts and evidence of the tokens that ``targets`` have."""
+    train_links = links.join(train.select("product_id"), "product_id", "left_semi")
     prior = train_links.groupBy("category_id").agg(F.countDistinct("product_id").alias("n_c")) \
         .withColumn("p_c", F.col("n_c") / F.lit(float(n_train)))
-    df = train_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
-    is_frequent = F.col("n_t") > F.lit(max_df * n_train)
-    # A product has few tokens, so few can be on such a share of all products.
-    frequent = {r.token: r.n_t for r in df.where(is_frequent).collect()}
-    tc = train_tokens.join(train_links, "product_id").groupBy("token", "category_id").agg(F.count(F.lit(1)).alias("n_tc")) \
+    wanted = targets.select(F.explode("tokens").alias("token")).distinct()
+    tokens = train.select("product_id", F.explode("tokens").alias("token")).join(wanted, "token", "left_semi")
+    df = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
+    tc = tokens.join(train_links, "product_id").groupBy("token", "category_id").agg(F.count(F.lit(1)).alias("n_tc")) \
         .join(df, "token").select("token", "category_id", (F.col("n_tc") / (F.col("n_t") + F.lit(ALPHA))).alias("e"))
-    return prior, df.where(~is_frequent), frequent, tc
-
-
-def _contenders(by_set: DataFrame, prior: DataFrame) -> DataFrame:
-    """(common, category_id): categories that fewer than three others exceed in popularity and evidence."""
-    ranked = by_set.join(prior, "category_id").groupBy("common").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("p_c")).alias("p"), (-F.col("e_set")).alias("e"), F.col("category_id").cast("long").alias("id")))).alias("all"))
-    start = F.struct(F.expr("cast(array() as array<double>)").alias("best"), F.expr("cast(array() as array<bigint>)").alias("ids"))
+    return cut(prior), cut(df), cut(tc)
 
-    def step(s, x):
-        stays = (F.size(s.best) < 3) | (x.e < F.get(s.best, F.lit(2)))
-        return F.struct(F.slice(F.array_sort(F.concat(s.best, F.array(x.e))), 1, 3).alias("best"),
-                        F.when(stays, F.concat(s.ids, F.array(x.id))).otherwise(s.ids).alias("ids"))
 
-    return ranked.select("common", F.explode(F.aggregate("all", start, step, lambda s: s.ids)).alias("category_id"))
-
-
-def _candidates(targets: DataFrame, prior: DataFrame, rarer: DataFrame, frequent: dict[str, int], tc: DataFrame) -> DataFrame:
+def _candidates(targets: DataFrame, prior: DataFrame, df: DataFrame, tc: DataFrame, weights) -> DataFrame:
     """(product_id, category_id, p_c, e, k, smooth): every category that can reach a top three."""
-    often = F.array(*map(F.lit, sorted(frequent))).cast("array<string>")
-    items = targets.select("product_id", F.array_sort(F.array_intersect("tokens", often)).alias("common"),
-                           F.array_except("tokens", often).alias("others"))
-    toks = items.select("product_id", F.explode("others").alias("token")).join(rarer, "token")
-    n_tok = toks.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("k_rare"), F.sum(F.lit(ALPHA) / (F.col("n_t") + F.lit(ALPHA))).alias("smooth_rare"))
-    # Sparse evidence: sum over the product's tokens of n_tc / (n_t + alpha).
-    ev = toks.join(tc, "token").groupBy("product_id", "category_id").agg(F.sum("e").alias("e_rare"))
-    by_set = items.select("common").distinct().select("common", F.explode("common").alias("token")) \
-        .join(tc.where(F.col("token").isin(list(frequent))), "token") \
-        .groupBy("common", "category_id").agg(F.sum("e").alias("e_set"))
-    top_ids = [r.category_id for r in prior.orderBy(F.col("p_c").desc(), F.col("category_id")).limit(3).collect()]
-    fallback = targets.select("product_id", F.explode(F.array(*[F.lit(c) for c in top_ids])).alias("category_id"))
-    likely = items.select("product_id", "common").join(_contenders(by_set, prior), "common").select("product_id", "category_id")
-    cands = ev.select("product_id", "category_id").unionByName(likely).unionByName(fallback).distinct()
-    smooth = sum((F.when(F.array_contains("common", t), ALPHA / (n + ALPHA)).otherwise(0.0) for t, n in sorted(frequent.items())),
-                 F.coalesce("smooth_rare", F.lit(0.0)))
-    known = items.join(n_tok, "product_id", "left").select(
-        "product_id", "common", (F.coalesce("k_rare", F.lit(0)) + F.size("common")).alias("k"), smooth.alias("smooth"))
-    return cands.join(prior.select("category_id", "p_c"), "category_id").join(known, "product_id") \
-        .join(ev, ["product_id", "category_id"], "left").join(by_set, ["common", "category_id"], "left") \
-        .select("product_id", "category_id", "p_c", "k", "smooth",
-                (F.coalesce("e_rare", F.lit(0.0)) + F.coalesce("e_set", F.lit(0.0))).alias("e"))
+    top = prior.orderBy(F.col("p_c").desc(), F.col("category_id")).limit(3).collect()
+    third = top[2].p_c if len(top) == 3 else 0.0
+    w = max(weights)
+    # To pass, a category's mean evidence has to make up for its lower popularity, so that of one token must.
+    lead = (F.lit(third) - F.col("p_c")) * F.lit((1 - w) / w if w else math.inf)
+    strong = tc.join(prior, "category_id").where((F.lit(w) > 0) & (F.col("e") >= lead - F.lit(1e-9))).select("token", "category_id")
+    toks = targets.select("product_id", F.explode("tokens").alias("token")).join(df, "token")
+    fallback = targets.select("product_id", F.explode(F.array(*[F.lit(r.category_id) for r in top])).alias("category_id"))
+    cands = toks.join(strong, "token").select("product_id", "category_id").unionByName(fallback).distinct()
+    return cands.join(toks, "product_id", "left").join(tc, ["token", "category_id"], "left") \
+        .groupBy("product_id", "category_id").agg(
+            F.count("token").alias("k"), F.coalesce(F.sum("e"), F.lit(0.0)).alias("e"),
+            F.coalesce(F.sum(F.lit(ALPHA) / (F.col("n_t") + F.lit(ALPHA))), F.lit(0.0)).alias("smooth")) \
+        .join(prior.select("category_id", "p_c"), "category_id")
 
 
 def _top3(cands: DataFrame, weights) -> DataFrame:
@@ -100,7 +80,7 @@ def _top3(cands: DataFrame, weights) -> DataFrame:
                       F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
-def category_suggestion(products: DataFrame, product_categories: DataFrame, max_df: float = 0.05) -> DataFrame:
+def category_suggestion(products: DataFrame, product_categories: DataFrame) -> DataFrame:
     links = product_categories.select("product_id", "category_id").distinct() \
         .join(products.select("product_id"), "product_id", "left_semi")
     linked = links.select("product_id").distinct()
@@ -112,20 +92,16 @@ def category_suggestion(products: DataFrame, product_categories: DataFrame, max_
     # Choose the blend weight on a validation slice of the training products.
     is_val = F.col("product_id") % 10 == 1
     fit, val = train.where(~is_val), train.where(is_val)
-    fit_links = links.join(fit.select("product_id"), "product_id", "left_semi")
     n_fit = fit.count()
     best_w = 0.0
     if n_fit:
-        stats = _train_stats(fit.select("product_id", F.explode("tokens").alias("token")), fit_links, n_fit, max_df)
-        top = _top3(_candidates(val, *stats), WEIGHTS)
+        top = _top3(_candidates(val, *_train_stats(fit, val, links, n_fit), WEIGHTS), WEIGHTS)
         hits = top.join(links, ["product_id", "category_id"], "left_semi").select("product_id", "weight").distinct() \
             .groupBy("weight").agg(F.count(F.lit(1)).alias("hits")).collect()
         rates = {r.weight: r.hits for r in hits}
         best_w = max(WEIGHTS, key=lambda x: (rates.get(float(x), 0), -x))
-    train_links = links.join(train.select("product_id"), "product_id", "left_semi")
     n_train = max(train.count(), 1)
-    stats = _train_stats(train.select("product_id", F.explode("tokens").alias("token")), train_links, n_train, max_df)
-    return _top3(_candidates(targets, *stats), [best_w]).drop("weight")
+    return _top3(_candidates(targets, *_train_stats(train, targets, links, n_train), [best_w]), [best_w]).drop("weight")
 
 
 def _weekly_units(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:

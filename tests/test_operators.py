@@ -273,6 +273,15 @@ def test_category_suggestion_uses_every_token(spark):
     assert any(all(found[i] == pytest.approx(best(i, w)) for i in found) for w in learning.WEIGHTS if w)
 
 
+def test_category_suggestion_scores_few_categories_of_a_common_word(spark):
+    """Made-up products that share a word and lie in very many categories, each in its own and in popular ones."""
+    items = spark.range(2000).selectExpr("id as product_id", "array('mug') as tokens")
+    links = items.selectExpr("product_id", "explode(array(product_id + 10, product_id % 3)) as category_id")
+    targets = items.where("product_id < 50")
+    found = learning._candidates(targets, *learning._train_stats(items, targets, links, 2000), learning.WEIGHTS)
+    assert {r["count"] for r in found.groupBy("product_id").count().collect()} == {3}
+
+
 def test_category_suggestion_beats_popularity(spark):
     root = data_root("sf0.01")
     got = jobs.category_suggestion(spark, root).toPandas()

@@ -4,8 +4,10 @@ Co-purchase PageRank never builds the product-pair graph.  With w(p, q) the
 number of orders holding both products, the neighbour sum of p equals
 ``sum over orders o containing p of (S_o - x_p)`` where
 ``x_q = rank(q) / W(q)`` and ``S_o`` sums ``x`` over the products of o, and
-``W(q) = sum over orders containing q of (size(o) - 1)``.  Each iteration is
-therefore two aggregations over the order-product incidence.
+``W(q) = sum over orders containing q of (size(o) - 1)``.  Each round is
+therefore two aggregations over the order-product incidence, which is kept dealt
+both ways so that only sums move.  The fixed point solves a symmetric linear system,
+so conjugate gradients find it in far fewer rounds than repeated ranking.
 
 Wallet groups are the connected components of the customer-wallet graph.
 """
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlane.functions.components import connected_components
-from marketlane.functions.lineage import cut
+from marketlane.functions.lineage import cut, reuse
 
 DAMPING = 0.85
+#: Orders of one product that are kept together.
+PART_ROWS = 100_000
 
 
 def _incidence(order_lines: DataFrame) -> DataFrame:
@@ -28,35 +32,56 @@ def _incidence(order_lines: DataFrame) -> DataFrame:
     return inc.join(sizes, "order_id")
 
 
+def _neighbour_sums(x: DataFrame, by_product: DataFrame, by_order: DataFrame) -> DataFrame:
+    """(product_id, around): sum of ``x`` over the products that share an order, once for each such order."""
+    spread = x.select("product_id", "x", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    per_order = by_product.join(spread, ["product_id", "part"]).groupBy("order_id").agg(F.sum("x").alias("S"))
+    return by_order.join(per_order, "order_id").groupBy("product_id").agg(F.sum("S").alias("S")) \
+        .join(x, "product_id").select("product_id", (F.col("S") - F.col("orders") * F.col("x")).alias("around"))
+
+
 def copurchase_rank(order_lines: DataFrame, tol: float = 1e-7) -> DataFrame:
-    """PageRank of the co-purchase graph, iterated on the order-product incidence.
+    """PageRank of the co-purchase graph.
 
-    Stops when one round changes no rank by more than ``tol`` relatively; the
-    distance to the fixed point is then below ``tol * 0.85 / 0.15``.  Each
-    round reads its input twice, so every round's ranks are written out
-    (cutting lineage) before the next one.
+    With ``y = rank / W`` the fixed point solves ``W y - 0.85 (neighbour sums of y) = 0.15 / N``.
+    Stops when ranking once more would change no rank by more than ``tol`` relatively; the
+    distance to the fixed point is then below ``tol / 0.15``.  Each round's values are
+    written out (cutting lineage) before the next one.
     """
     inc = cut(_incidence(order_lines))
-    weights = cut(inc.groupBy("product_id").agg(F.sum(F.col("size") - 1).cast("double").alias("W")))
-    n = weights.count()
+    weights = cut(inc.groupBy("product_id").agg(
+        F.sum(F.col("size") - 1).cast("double").alias("W"), F.count(F.lit(1)).alias("orders"))
+        .withColumn("parts", F.ceil(F.col("orders") / PART_ROWS).cast("int")))
+    n, total = weights.agg(F.count(F.lit(1)), F.sum("W")).first()
+    if not n:
+        return weights.select("product_id", F.col("W").alias("rank"))
+    deal = int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_order = reuse(inc.select("order_id", "product_id").repartition(deal, "order_id").sortWithinPartitions("order_id"))
+    # A product on very many orders is dealt over several parts.
+    by_product = reuse(inc.join(weights.select("product_id", "parts"), "product_id").select(
+        "order_id", "product_id", F.pmod(F.xxhash64("order_id"), F.col("parts")).cast("int").alias("part"))
+        .repartition(deal, "product_id", "part").sortWithinPartitions("product_id", "part"))
+
     # Without teleporting, rank on an undirected graph is proportional to the
     # weighted degree, which makes it a close starting point.
-    total = weights.agg(F.sum("W")).scalar()
-    rank = cut(weights.withColumn("rank", F.col("W") / total))
-    while True:
-        x = rank.select("product_id", (F.col("rank") / F.col("W")).alias("x"))
-        per_order = inc.join(x, "product_id").groupBy("order_id").agg(F.sum("x").alias("S"))
-        contrib = inc.join(per_order, "order_id").join(x, "product_id") \
-            .groupBy("product_id").agg(F.sum(F.col("S") - F.col("x")).alias("s"))
-        new = cut(weights.join(contrib, "product_id", "left").join(
-            rank.select("product_id", F.col("rank").alias("old")), "product_id").select(
-            "product_id", "W", "old",
-            (F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
-        rank = new.drop("old")
-        if delta is None or delta < tol:
-            break
-    return rank.select("product_id", "rank")
+    left = F.lit((1 - DAMPING) / n) - F.lit((1 - DAMPING) / total) * F.col("W")
+    at = weights.withColumn("y", F.lit(1 / total)).withColumn("left", left).withColumn("step", F.col("left") / F.col("W"))
+    size = F.sum(F.col("left") * F.col("left") / F.col("W"))
+    worst = F.max(F.abs(F.col("left")) / F.abs(F.col("W") * F.col("y")))
+    energy, gap = at.agg(size, worst).first()
+    while gap >= tol:
+        around = _neighbour_sums(at.select("product_id", "parts", "orders", F.col("step").alias("x")), by_product, by_order)
+        at = cut(at.join(around, "product_id").withColumn(
+            "pull", F.col("W") * F.col("step") - F.lit(DAMPING) * F.col("around")).drop("around"))
+        far = energy / at.agg(F.sum(F.col("step") * F.col("pull"))).first()[0]
+        at = at.withColumn("y", F.col("y") + F.lit(far) * F.col("step")) \
+            .withColumn("left", F.col("left") - F.lit(far) * F.col("pull")).drop("pull")
+        before = energy
+        energy, gap = at.agg(size, worst).first()
+        at = at.withColumn("step", F.col("left") / F.col("W") + F.lit(energy / before) * F.col("step"))
+    by_order.unpersist()
+    by_product.unpersist()
+    return at.select("product_id", (F.col("W") * F.col("y")).alias("rank"))
 
 
 def basket_pairs(order_lines: DataFrame, min_orders: int = 20) -> DataFrame:

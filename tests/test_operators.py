@@ -236,6 +236,21 @@ def test_copurchase_rank_matches_power_iteration(spark):
     assert abs(got.sum() - 1) < 1e-6
 
 
+def test_copurchase_rank_takes_few_rounds(spark, monkeypatch):
+    """Made-up orders: a long chain of products, over which repeated ranking spreads slowly."""
+    rounds = []
+    monkeypatch.setattr(graph, "cut", lambda df, cut=graph.cut: rounds.append(1) or cut(df))
+    monkeypatch.setattr(graph, "PART_ROWS", 1)
+    lines = spark.createDataFrame([(i, i + k) for i in range(40) for k in (0, 1)], "order_id long, product_id long")
+    got = {r.product_id: r["rank"] for r in graph.copurchase_rank(lines).collect()}
+    ways = {p: [q for q in (p - 1, p + 1) if 0 <= q <= 40] for p in range(41)}
+    rank = dict.fromkeys(ways, 1 / 41)
+    for _ in range(300):
+        rank = {p: 0.15 / 41 + 0.85 * sum(rank[q] / len(ways[q]) for q in qs) for p, qs in ways.items()}
+    assert got == pytest.approx(rank, rel=1e-6)
+    assert len(rounds) < 40
+
+
 def test_connected_wallet_groups(spark):
     # Made-up orders and accounts: a and b share a wallet; c reaches b through
     # its account wallet; d stands alone.

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marketlane.operators import customers
 from marketlane.operators.catalog import catalog_export, judge_uploads
 from marketlane.plans import jobs
 from marketlane.sources.schemas import SCHEMAS
@@ -121,3 +122,18 @@ def test_recommendations(spark, root):
         hits["learned"] += bool(products & after[who])
         hits["popular"] += bool(set([p for p in popular if p not in before[who]][:5]) & after[who])
     assert hits["learned"] >= 0.95 * hits["popular"]
+
+
+def test_recommendations_for_some_customers_equal_those_for_all(spark, monkeypatch):
+    """Made-up purchases; one customer has so many that they are ranked in several parts."""
+    bought = spark.createDataFrame(
+        [(f"c{i % 9}", dt.datetime(2025, 1, 1 + i % 20), i, i * i % 23) for i in range(80)] +
+        [("many", dt.datetime(2025, 1, 2), 100 + i, i) for i in range(15)],
+        "customer string, created_at timestamp_ntz, order_id long, product_id long")
+    products = spark.range(30).withColumnRenamed("id", "product_id")
+    every = {tuple(r) for r in customers._recommend(bought, products, (0.0, 0.7)).collect()}
+    monkeypatch.setattr(customers, "SHARE", 2)
+    some = spark.createDataFrame([("many",), ("c1",)], "customer string")
+    found = {tuple(r) for r in customers._recommend(bought, products, (0.0, 0.7), some).collect()}
+    assert len(found) == 20
+    assert {r[:4] for r in found} == {r[:4] for r in every if r[0] in ("many", "c1")}

@@ -465,3 +465,28 @@ def test_read_catalog_files(spark, scratch_dir):
     rows = sorted((r.upload_id, r.line_no, r.raw) for r in read_catalog_files(spark, folder).collect())
     assert rows == [("u1", 0, 'Cat A|Cat B,"Lamp, small",12.50'), ("u1", 1, "Cat A,Mug,3"),
                     ("u2", 0, "Cat C,Desk"), ("u2", 1, ""), ("u2", 2, "Cat C,Chair,x")]
+
+
+def test_requests_and_commands_are_parsed_once(spark):
+    """Made-up logs: what is made of a parsed log reads the parsed rows, not the JSON bodies again."""
+    from marketlane.operators.lifecycle import replay_orders, replay_rows
+    from marketlane.operators.orders import place_orders
+    from marketlane.sources.schemas import SCHEMAS
+
+    at, wallet = dt.datetime(2025, 1, 1), "0x" + "a" * 40
+
+    def table(name, *rows):
+        return spark.createDataFrame(list(rows), SCHEMAS[name])
+
+    orders = table("shop_orders", (1, at, Decimal("2.00"), "CREATED", "a@shop.example", wallet))
+    placed = place_orders(
+        table("order_requests", (1, at, "a@shop.example", '{"requests":[{"id":5,"quantity":2}],"address":"%s"}' % wallet)),
+        table("products", (5, "Mug", Decimal("1.50"))), orders)
+    replay = replay_orders(
+        table("order_commands", (1, at, "pay", '{"id":1}', True, True, wallet, Decimal(10 ** 18 * 9), Decimal(0))), orders,
+        table("escrow_contracts", (1, 0, wallet, None, at)))
+    assert [tuple(r) for r in placed.new_lines.collect()] == [(2, 5, Decimal("1.50"), 2)]
+    assert [(r.order_id, r.stage) for r in replay.state.collect()] == [(1, 1)]
+    for df in (placed.verdicts, placed.new_orders, placed.new_lines, placed.new_escrow, replay.state, replay_rows(replay)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert "json(" not in plan and "variant_get(" not in plan

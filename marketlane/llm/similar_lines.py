@@ -1,18 +1,26 @@
 """Lines that repeat across documents up to two edits, by a segment join.
 
 A line is cut into one segment more than the edits allowed.  They leave at least
-one segment whole, so a similar line holds it too, at a place that the two
-lengths limit to a few positions.  Every distinct line is indexed by its segments and probes the index
-of each length it can match.  Pairs that meet are verified by a banded edit
-distance that keeps a column of the band in the bits of one number.
+one segment whole, so a similar line holds it too: its first segment at the
+start, its last one at the end, or the middle one moved by at most one
+character.  Hashes of these segments are a line's keys.
+
+1. Lines stand for themselves as hashes until it is known which of them appear
+   once and share no key.  Most do; they are results as they are, and their text
+   is never moved.
+2. The other lines are merged with their copies and joined by their keys.  Letter
+   counts drop most pairs inside the join.  The rest is verified by a banded edit
+   distance that keeps a column of the band in the bits of one number.
 
-Copies are merged before the join, and letter counts drop most pairs inside it.
 The whole job is DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlane.functions.components import connected_components
@@ -20,11 +28,14 @@ from marketlane.functions.lineage import cut
 from marketlane.llm.expressions import let
 from marketlane.sources.tables import table_path
 
+#: Characters trimmed from both ends of a line.
+BLANKS = " \t\r"
 EDITS = 2
 #: Characters of a line per edit allowed, up to EDITS: two edits make another word of a short one.
 CHARS_PER_EDIT = 5
-#: Lines with a possible partner are picked by a broadcast up to so many, by a shuffled join beyond.
-BROADCAST_ROWS = 2_000_000
+KEYS = ["first", "last", "middle", "before_middle", "after_middle"]
+#: Lines are picked by a broadcast of up to so many hashes, by a shuffled join beyond.
+BROADCAST_ROWS = 1_000_000
 
 
 def _allowed(chars: Column) -> Column:
@@ -32,59 +43,51 @@ def _allowed(chars: Column) -> Column:
     return F.least(F.lit(EDITS), F.floor(chars / CHARS_PER_EDIT).cast("int"))
 
 
-def _segment(chars: Column, i: int, count: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of ``count``; the last ones are longer."""
-    size, longer = F.floor(chars / count), chars % count
-    extra = F.greatest(F.lit(0), F.lit(i - count) + longer)
-    return size * i + extra, size + (F.lit(i) >= F.lit(count) - longer).cast("int")
+def _rounded(chars: Column) -> Column:
+    """A length rounded down in steps of an eighth to a quarter of it, at least two: similar lines are at most a step apart."""
+    step = F.greatest(F.lit(2), F.pow(F.lit(2), F.floor(F.log2(chars)) - 2).cast("int"))
+    return (F.floor(chars / step) * step).cast("int")
 
 
-def _key(i: int, chars: Column, start: Column, length: Column) -> Column:
-    return F.xxhash64(F.lit(i), chars.cast("int"), F.substring("line", (start + 1).cast("int"), length.cast("int")))
+def _with_keys(lines: DataFrame) -> DataFrame:
+    """Add ``chars``, ``own`` and ``KEYS``: one row per line and rounded length at which it has keys.
 
+    These are its own length (``own`` is true) and, if similar shorter lines may have another, theirs.  The keys are
+    hashes of a line's first, last and middle segment and of the two texts beside the middle one.  Lines that
+    allow one edit have no middle segment, and shorter ones no keys.
+    """
+    chars, rounded = F.col("chars"), F.col("rounded")
+    # In four bytes a character a segment is found without reading what stands before it.
+    lines = lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn("chars", F.shiftright(F.octet_length("wide"), 2))
+    lines = lines.withColumn("top", F.when(chars >= CHARS_PER_EDIT, _rounded(chars)).otherwise(0))
+    lines = lines.withColumn("below", F.when(chars > CHARS_PER_EDIT, _rounded(chars - EDITS)))
+    lines = lines.withColumn("rounded", F.explode(F.array_compact(F.array("top", F.when(F.col("below") < F.col("top"), F.col("below"))))))
 
-def _indexed() -> Column:
-    chars = F.col("chars")
-    return F.array_compact(F.array(*(
-        F.when(_allowed(chars) == edits, _key(i, chars, *_segment(chars, i, edits + 1)))
-        for edits in range(1, EDITS + 1) for i in range(edits + 1))))
+    two_edits = rounded >= EDITS * CHARS_PER_EDIT
+    size = F.when(two_edits, F.floor(rounded / 3)).otherwise(F.floor(rounded / 2)).cast("int")
 
+    def key(segment: int, start: Column) -> Column:
+        return F.xxhash64(F.lit(segment), rounded, F.substring("wide", start * 4 + 1, size * 4))
 
-def _probes() -> Column:
-    """Keys at which a line of the same or a smaller length may be indexed."""
-    keys = []
-    for edits, shorter in ((e, s) for e in range(1, EDITS + 1) for s in range(e + 1)):
-        chars = F.col("chars") - shorter
-        for i in range(edits + 1):
-            start, length = _segment(chars, i, edits + 1)
-            # At most i edits stand before the segment and edits - i after it.
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
-            for shift in range(low, high + 1):
-                at = start + shift
-                fits = (_allowed(chars) == edits) & (at >= 0) & (at + length <= F.col("chars"))
-                keys.append(F.when(fits, _key(i, chars, at, length)))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    keys = [*(F.when(rounded > 0, key(*at)) for at in ((0, F.lit(0)), (2, chars - size))),
+            *(F.when(two_edits, key(1, size + shift)) for shift in (0, -1, 1))]
+    return lines.withColumn("own", rounded == F.col("top")).withColumns(dict(zip(KEYS, keys))).drop("wide", "top", "below", "rounded")
 
 
-def _letter_counts() -> Column:
-    """Counts of 32 classes of characters modulo four, as two bits each of which a step up or down changes one.
+def _letters() -> Column:
+    """For 64 classes of characters whether the line holds an odd number of them, as the bits of one number.
 
     The low bits of a character's code are its class, so each Latin letter has its own.
     """
-    def shifted(bits: Column, at: Column) -> Column:
-        return F.call_function("shiftleft", bits.cast("long"), at)
-
-    def add(counts: Column, letter: Column) -> Column:
-        at = F.ascii(letter).bitwiseAND(F.lit(31)) * 2
-        uneven = F.bit_count(counts.bitwiseAND(shifted(F.lit(3), at))) == 1
-        return counts.bitwiseXOR(shifted(F.when(uneven, 2).otherwise(1), at))
+    def add(odd: Column, letter: Column) -> Column:
+        return odd.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter).bitwiseAND(F.lit(63))))
 
     return F.aggregate(F.split("line", ""), F.lit(0).cast("long"), add)
 
 
-def _alike(a: str, b: str, edits: str) -> Column:
-    """Whether letter counts allow the edits: each edit changes two counts at most by one."""
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= F.col(edits) * 2
+def _alike(a: str, b: str, edits: Column) -> Column:
+    """Whether the letters allow the edits: each edit changes two counts at most by one."""
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= edits * 2
 
 
 def _past_common_start(pair: Column) -> Column:
@@ -159,8 +162,49 @@ def _distance(long: Column, short: Column) -> Column:
 
 
 def _exploded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    line = F.col("line")
+    # Trimming reads the whole line, which few need.
+    loose = reduce(or_, (line.startswith(c) | line.endswith(c) for c in BLANKS))
     return docs.select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line")).select(
-        "doc", F.btrim("line", F.lit(" \t\r")).alias("line")).where("line <> ''")
+        "doc", F.when(loose, F.btrim(line, F.lit(BLANKS))).otherwise(line).alias("line")).where("line <> ''")
+
+
+def _picked(marks: DataFrame) -> DataFrame:
+    return F.broadcast(marks) if marks.count() <= BROADCAST_ROWS else marks
+
+
+def _in_company(lines: DataFrame) -> DataFrame:
+    """Hashes (``mark``) of the lines that appear more than once or share a key with another line."""
+    # A common line meets its copies before it is spread over its keys.
+    merged = _with_keys(lines).groupBy("mark", *KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    # Lines too short for keys have their own hash as one, which keeps them in the table.
+    keys = F.array_compact(F.array(F.coalesce(KEYS[0], "mark"), *KEYS[1:]))
+    held = merged.select("mark", "copies", F.explode(keys).alias("key"))
+    return (held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key")))
+            .where("copies > 1 or holders > 1").select("mark").distinct())
+
+
+def _linked_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of similar lines, each once, from ``n``, ``line`` and ``letters``."""
+    keyed = _with_keys(lines)
+
+    def side(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.select(F.col("n").alias(name), F.col("chars").alias(f"chars_{name}"), F.col("letters").alias(f"letters_{name}"),
+                           F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key"))
+
+    more = F.col("chars_b") - F.col("chars_a")
+    edits = _allowed(F.col("chars_a"))
+    pairs = cut(side("a", keyed.where("own"), KEYS[:3]).join(side("b", keyed, KEYS), "key")
+                .where((F.col("a") != F.col("b")) & (more >= 0) & (more <= edits) & _alike("letters_a", "letters_b", edits))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    met = cut(pairs.select(F.col("a").alias("n")).unionByName(pairs.select(F.col("b").alias("n"))).distinct())
+    texts = cut(lines.select("n", "line").join(_picked(met), "n", "left_semi"))
+
+    # Comparing costs far more than moving a pair, so even a small table of pairs is spread over the tasks.
+    spread = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    return cut(spread.join(texts.select(F.col("n").alias("a"), F.col("line").alias("x")), "a")
+               .join(texts.select(F.col("n").alias("b"), F.col("line").alias("y")), "b")
+               .where(banded_distance("x", "y") <= _allowed(F.least(F.length("x"), F.length("y")))).select("a", "b"))
 
 
 def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,33 +218,23 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     reachable over links, which a deduplicated corpus would keep.  Null and
     empty texts have no lines.  Other columns are ignored.
     """
-    lines = cut(_exploded(docs, id_col, text_col).groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
-                .withColumn("n", F.monotonically_increasing_id()).withColumn("chars", F.length("line"))
-                .withColumn("letters", F.when(F.col("chars") >= CHARS_PER_EDIT, _letter_counts())))
-    measured = lines.where(F.col("chars") >= CHARS_PER_EDIT)
-    index = measured.select(F.col("n").alias("a"), F.col("letters").alias("letters_a"), _allowed(F.col("chars")).alias("edits"),
-                            F.explode(_indexed()).alias("key"))
-    probes = measured.select(F.col("n").alias("b"), F.col("letters").alias("letters_b"), F.explode(_probes()).alias("key"))
-    pairs = cut(index.join(probes, "key").where((F.col("a") != F.col("b")) & _alike("letters_a", "letters_b", "edits"))
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    met = cut(pairs.select(F.col("a").alias("n")).unionByName(pairs.select(F.col("b").alias("n"))).distinct())
-    if met.count() <= BROADCAST_ROWS:
-        met = F.broadcast(met)
-    texts = cut(lines.select("n", "line").join(met, "n", "left_semi"))
-
-    # Comparing costs far more than moving a pair, so even a small table of pairs is spread over the tasks.
-    spread = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
-    links = cut(spread.join(texts.select(F.col("n").alias("a"), F.col("line").alias("x")), "a")
-                .join(texts.select(F.col("n").alias("b"), F.col("line").alias("y")), "b")
-                .where(banded_distance("x", "y") <= _allowed(F.least(F.length("x"), F.length("y")))).select("a", "b"))
+    every = _exploded(docs, id_col, text_col).withColumn("mark", F.xxhash64("line"))
+    company = _picked(cut(_in_company(every)))
+    alone = every.join(company, "mark", "left_anti").select(
+        "line", F.lit(1).cast("long").alias("copies"), F.col("doc").alias("first_doc"), F.lit(0).cast("long").alias("links"),
+        F.col("line").alias("class_line"))
+
+    lines = cut(every.join(company, "mark", "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"))
+                .withColumn("n", F.monotonically_increasing_id()).withColumn("letters", _letters()))
+    links = _linked_pairs(lines)
     counts = (links.select("a").unionByName(links.select(F.col("b").alias("a")))
               .groupBy("a").agg(F.count(F.lit(1)).alias("links")).withColumnRenamed("a", "n"))
     members = cut(connected_components(links).withColumnRenamed("node", "n").join(lines.select("n", "line"), "n"))
     smallest = members.groupBy("label").agg(F.min("line").alias("class_line"))
     classes = members.select("n", "label").join(smallest, "label").join(counts, "n").select("n", "links", "class_line")
-    return lines.join(classes, "n", "left").select(
+    return alone.unionByName(lines.join(classes, "n", "left").select(
         "line", "copies", "first_doc", F.coalesce("links", F.lit(0)).alias("links"),
-        F.coalesce("class_line", "line").alias("class_line"))
+        F.coalesce("class_line", "line").alias("class_line")))
 
 
 def line_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,12 +243,15 @@ def line_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Of each class one copy is kept: ``class_line`` in the document with the
     smallest id.  Documents without an id count as one.
     """
-    # Two hashes stand for the line, so its text moves once and not with every document.
+    lines = similar_lines(docs, id_col, text_col)
+    # Only one document holds a line that appears once.  The holders of the others are found by two
+    # hashes of the line, so its text does not move with every document.
     marks = [F.xxhash64("line").alias("mark"), F.xxhash64(F.lit(1), "line").alias("mark2")]
     held = _exploded(docs, id_col, text_col).select("doc", *marks).distinct()
+    holders = (lines.where("copies = 1").withColumn("doc", F.col("first_doc"))
+               .unionByName(held.join(lines.where("copies > 1").select("*", *marks), ["mark", "mark2"]).drop("mark", "mark2")))
     kept = (F.col("line") == F.col("class_line")) & F.col("doc").eqNullSafe(F.col("first_doc"))
-    return held.join(similar_lines(docs, id_col, text_col).select("*", *marks), ["mark", "mark2"]).select(
-        F.col("doc").alias(id_col), "line", "copies", "first_doc", "links", "class_line", kept.alias("kept"))
+    return holders.select(F.col("doc").alias(id_col), "line", "copies", "first_doc", "links", "class_line", kept.alias("kept"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

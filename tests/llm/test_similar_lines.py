@@ -1,7 +1,9 @@
 """Line links against the edit distance of all pairs."""
 
 import random
+from pathlib import Path
 
+from marketlane.functions.lineage import checkpoint_dir
 from marketlane.llm.similar_lines import line_members, similar_lines
 
 
@@ -69,3 +71,31 @@ def test_short_lines_are_compared(spark):
     rows = [(1, "Copyright 2021 Example Ltd\nPage 1\nyes"), (2, "Copyright 2022 Example Ltd\nPage 2\nyet")]
     assert {r.line: r.links for r in run(spark, rows)} == {
         "Copyright 2021 Example Ltd": 1, "Copyright 2022 Example Ltd": 1, "Page 1": 1, "Page 2": 1, "yes": 0, "yet": 0}
+
+
+def test_edits_at_any_place_and_length_are_found(spark):
+    """Made-up lines of every length up to 300, each with copies that lost, gained or changed characters near its ends."""
+    rng = random.Random(7)
+    variants = {}
+    for chars in range(6, 301):
+        line = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzé😀") for _ in range(chars))
+        one = [line[1:], line[:-1], "#" + line, line + "#", line[:chars // 2] + line[chars // 2 + 1:]]
+        two = [line[1:-1], "#" + line + "#", "#" + line[:-1], line[1:] + "#", line[2:], line[:-2], "##" + line, "#" + line[1:-1] + "#"]
+        variants[line] = {x for x in one + (two if chars >= 12 else []) if x != line}
+    got = {r.line: r for r in run(spark, [(i, "\n".join([x, *others])) for i, (x, others) in enumerate(variants.items())])}
+    for line, others in variants.items():
+        assert got[line].links >= len(others)
+        assert {got[x].class_line for x in others} == {got[line].class_line}
+
+
+def test_lines_without_company_are_not_stored(spark):
+    """Made-up lines of random letters, of which only one has a similar one."""
+    def stored():
+        return sum(f.stat().st_size for f in Path(checkpoint_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(3000)]
+    before = stored()
+    rows = run(spark, [(i, line) for i, line in enumerate([*lines, lines[0] + "!"])])
+    assert len(rows) == 3001 and sum(r.links for r in rows) == 2
+    assert stored() - before < sum(map(len, lines)) / 10
